@@ -1,9 +1,11 @@
 """Date and datetime parsing of landed text.
 
 A landed value is a date when its trimmed text names a real calendar day with a year
-from 1753 to 9999 in one of the accepted layouts. Each layout is guarded by a regular
-expression before Spark parses it, because the pattern parser alone is lenient about
-digit counts (``0005/05/2003`` would parse as ``M/d/yyyy``).
+from 1753 to 9999 in one of the accepted layouts: ``M/d/yyyy`` (one or two digit month
+and day), ``yyyy-MM-dd``, ``yyyyMMdd`` or ``yyyy-MM-dd HH:mm:ss``; a date alone means
+midnight. Each layout is a regular expression whose groups are handed to
+``try_make_timestamp_ntz``, which rejects impossible days and times and does not depend on
+the session time zone.
 """
 
 from __future__ import annotations
@@ -11,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts: (shape the trimmed text must have, Spark datetime pattern).
+# Accepted layouts: (regular expression, group numbers of year, month, day, hour, minute,
+# second; 0 means the part is absent and taken as zero).
 DATETIME_LAYOUTS = (
-    (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{8}$", "yyyyMMdd"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2, 0, 0, 0)),
+    (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, 0, 0, 0)),
+    (r"^(\d{4})(\d{2})(\d{2})$", (1, 2, 3, 0, 0, 0)),
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
 )
 
 MIN_YEAR = 1753
@@ -27,19 +30,23 @@ def _as_column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_datetime(col: Column | str, layouts=DATETIME_LAYOUTS) -> Column:
-    """Text to ``timestamp_ntz``; NULL when the text is no valid datetime.
+def _part(text: Column, pattern: str, group: int) -> Column:
+    if group == 0:
+        return F.lit(0)
+    return F.regexp_extract(text, pattern, group).try_cast("int")
+
 
-    Dates without a time mean midnight. Years outside 1753-9999 are rejected.
-    """
+def parse_datetime(col: Column | str, layouts=DATETIME_LAYOUTS) -> Column:
+    """Text to ``timestamp_ntz``; NULL when the text is no valid datetime."""
     text = F.trim(_as_column(col))
     parsed = None
-    for shape, pattern in layouts:
-        attempt = F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(pattern)))
+    for pattern, groups in layouts:
+        y, mo, d, h, mi, s = (_part(text, pattern, g) for g in groups)
+        ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+        valid = text.rlike(pattern) & y.between(MIN_YEAR, MAX_YEAR) & (s < 60)
+        attempt = F.when(valid, ts)
         parsed = attempt if parsed is None else F.coalesce(parsed, attempt)
-    ts = parsed.cast("timestamp_ntz")
-    year = F.year(ts)
-    return F.when((year >= MIN_YEAR) & (year <= MAX_YEAR), ts)
+    return parsed
 
 
 def parse_date(col: Column | str, layouts=DATETIME_LAYOUTS) -> Column:
@@ -49,10 +56,17 @@ def parse_date(col: Column | str, layouts=DATETIME_LAYOUTS) -> Column:
 
 def is_date(col: Column | str, layouts=DATETIME_LAYOUTS) -> Column:
     """True when the text is a valid date or datetime; never NULL (NULL is not a date)."""
-    return parse_datetime(col, layouts).isNotNull()
+    return F.coalesce(parse_datetime(col, layouts).isNotNull(), F.lit(False))
 
 
 def file_date(file_name: Column | str) -> Column:
     """Delivery date encoded as ``_yyyyMMdd_`` or ``_yyyyMMdd.`` in a delivery file name."""
-    digits = F.regexp_extract(_as_column(file_name), r"_(\d{8})(?:_|\.|$)", 1)
-    return F.when(digits != "", F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date"))
+    pattern = r"_(\d{4})(\d{2})(\d{2})(?:_|\.|$)"
+    name = _as_column(file_name)
+    ts = F.try_make_timestamp_ntz(
+        F.regexp_extract(name, pattern, 1).try_cast("int"),
+        F.regexp_extract(name, pattern, 2).try_cast("int"),
+        F.regexp_extract(name, pattern, 3).try_cast("int"),
+        F.lit(0), F.lit(0), F.lit(0),
+    )
+    return F.when(name.rlike(pattern), F.to_date(ts))

@@ -10,9 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.graph import bipartite_components
+from ledgerlake.plans import approx as A
 from ledgerlake.plans import dimensions as D
 from ledgerlake.plans import fact as X
+from ledgerlake.plans import models as M
+from ledgerlake.plans import operations as O
+from ledgerlake.plans import profiling as P
 from ledgerlake.plans import reports as R
+from ledgerlake.plans import risk as K
 from ledgerlake.plans import validation as V
 from ledgerlake.session import run_folder
 from ledgerlake.sources.feeds import Feeds
@@ -46,10 +52,7 @@ def account_feed_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_email_domain_rule(spark: SparkSession, root: str) -> DataFrame:
     """Customer rows failing the stricter provider check between the first @ and next dot."""
-    feed = Feeds(spark, root).customer_feed
-    return feed.where(V.email_domain_rule_fires(F.col("email"))).select(
-        "*", F.lit("INVALID EMAIL").alias("error_reason")
-    )
+    return P.customer_email_domain_rule(Feeds(spark, root).customer_feed)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -128,8 +131,8 @@ def customer_account_bridge_load(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     store = _store(spark, "bridge")
     discard, success = D.bridge_split(feeds.holder_feed, feeds.customer_feed, feeds.account_feed)
-    store.replace_partitions(discard, "bridge/discard", ("src_file",))
-    store.replace_partitions(success, "bridge/success", ("src_file",))
+    store.replace_partitions(discard, "bridge/discard", ("src_file",), cluster=True)
+    store.replace_partitions(success, "bridge/success", ("src_file",), cluster=True)
     landing = feeds.holder_feed
     audit = V.file_counts(landing, store.read("bridge/discard"), store.read("bridge/success"))
     V.write_audit(store, audit, "holder")
@@ -226,3 +229,280 @@ def joint_account_holders(spark: SparkSession, root: str) -> DataFrame:
 def customer_age_band_profile(spark: SparkSession, root: str) -> DataFrame:
     """Current customers by ten-year age band and gender."""
     return R.customer_age_band_profile(D.customer_dimension(Feeds(spark, root).customer_feed))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def feed_width_overflow(spark: SparkSession, root: str) -> DataFrame:
+    """Landed values longer than their declared landing width."""
+    return P.feed_width_overflow(Feeds(spark, root))
+
+
+def feed_primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and repeated business keys in the keyed feeds."""
+    return P.feed_primary_key_violations(Feeds(spark, root))
+
+
+def account_foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Account rows with an unknown branch or primary holder."""
+    return P.account_foreign_key_violations(Feeds(spark, root))
+
+
+def branch_ifsc_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Branch rows whose routing code disagrees with bank and branch code."""
+    return P.branch_ifsc_consistency(Feeds(spark, root).branch_feed)
+
+
+def customer_birth_fields_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows whose birth day, month and year fields disagree with the birth date."""
+    return P.customer_birth_fields_consistency(Feeds(spark, root).customer_feed)
+
+
+def txn_file_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Control totals per delivered transaction file."""
+    return P.txn_file_control_totals(Feeds(spark, root).txn_feed)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late transaction lines per delivery file."""
+    return P.late_arrival_report(Feeds(spark, root).txn_feed)
+
+
+def transaction_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions delivered more than once, first and last versions."""
+    return P.transaction_corrections(Feeds(spark, root).txn_feed)
+
+
+def transaction_exact_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction rows with exact re-landed copies removed."""
+    from ledgerlake.operators.dedup import exact_dedup
+
+    return exact_dedup(Feeds(spark, root).txn_feed)
+
+
+def customer_file_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer file: new and already delivered client ids."""
+    return D.customer_file_change_counts(Feeds(spark, root).customer_feed)
+
+
+def unresolved_staged_values(spark: SparkSession, root: str) -> DataFrame:
+    """Staged transaction values matching no dimension member."""
+    feeds = Feeds(spark, root)
+    bridge = D.bridge(feeds.holder_feed, feeds.customer_feed, feeds.account_feed)
+    return P.unresolved_staged_values(
+        feeds.txn_feed,
+        D.load_master(feeds.channel_feed, D.CHANNEL),
+        D.load_master(feeds.txn_type_feed, D.TXN_TYPE),
+        D.load_master(feeds.bank_feed, D.BANK),
+        bridge,
+    )
+
+
+def account_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes of each account across delivered files."""
+    return P.account_status_transitions(Feeds(spark, root).account_feed)
+
+
+def customer_duplicate_identities(spark: SparkSession, root: str) -> DataFrame:
+    """People registered under more than one client id."""
+    return P.customer_duplicate_identities(D.customer_dimension(Feeds(spark, root).customer_feed))
+
+
+def account_pii_masked_export(spark: SparkSession, root: str) -> DataFrame:
+    """Account rows for analysts: numbers masked, secrets removed."""
+    return P.account_pii_masked_export(Feeds(spark, root).account_feed)
+
+
+def household_links(spark: SparkSession, root: str) -> DataFrame:
+    """Customers grouped into households through chains of shared accounts."""
+    from ledgerlake.functions.text import rkey
+
+    feeds = Feeds(spark, root)
+    links = D.bridge(feeds.holder_feed, feeds.customer_feed, feeds.account_feed).where(
+        F.col("customer_id").isNotNull() & F.col("account_id").isNotNull()
+    ).select(rkey("customer_id").alias("customer_id"), rkey("account_id").alias("account_id"))
+    components = bipartite_components(links, "customer_id", "account_id")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("household_size"))
+    return components.join(sizes, "component").select(
+        "customer_id", F.col("component").alias("household_id"), "household_size"
+    )
+
+
+# ---------------------------------------------------------------- risk
+
+
+def cash_threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    """Account-days with cash movements above the reporting threshold."""
+    fact, dims, _ = _fact(spark, root)
+    return K.cash_threshold_report(fact, dims)
+
+
+def structuring_suspects(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with repeated cash deposits just under the threshold within a week."""
+    fact, dims, _ = _fact(spark, root)
+    return K.structuring_suspects(fact, dims)
+
+
+def balance_continuity_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose balance does not follow from the previous one."""
+    fact, dims, _ = _fact(spark, root)
+    return K.balance_continuity_breaks(fact, dims)
+
+
+def duplicate_transaction_suspects(spark: SparkSession, root: str) -> DataFrame:
+    """Likely double postings within two minutes."""
+    fact, dims, _ = _fact(spark, root)
+    return K.duplicate_transaction_suspects(fact, dims)
+
+
+def transaction_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with more than 20 transactions within an hour."""
+    fact, dims, _ = _fact(spark, root)
+    return K.transaction_velocity_alerts(fact, dims)
+
+
+def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction, how unusual it is for its account."""
+    fact, dims, _ = _fact(spark, root)
+    return K.transaction_anomaly_scores(fact, dims)
+
+
+def account_closure_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Closure likelihood per account, learned without the held-out accounts' labels; the
+    held-out area under the ROC curve is written to the run's metrics table."""
+    fact, dims, _ = _fact(spark, root)
+    scores, auc = M.closure_propensity(fact, dims)
+    store = _store(spark, "closure-propensity")
+    store.replace(spark.createDataFrame([("test_auc", auc)], "metric string, value double"), "metrics")
+    return scores
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_active_accounts_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct transacting accounts per month."""
+    return A.approx_active_accounts_monthly(Feeds(spark, root).txn_feed)
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated amount quantiles per transaction type."""
+    fact, dims, _ = _fact(spark, root)
+    return A.approx_amount_quantiles(fact, dims.txn_type)
+
+
+def approx_heavy_hitter_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with more than one percent of a month's lines."""
+    return A.approx_heavy_hitter_accounts(Feeds(spark, root).txn_feed)
+
+
+# ---------------------------------------------------------------- operations
+
+
+def load_monitor_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Loads, volumes and error rates per day and feed from the audit log."""
+    return O.load_monitor_daily(Feeds(spark, root).load_audit)
+
+
+def discard_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Discarded rows per feed and reason."""
+    return O.discard_reason_summary(Feeds(spark, root))
+
+
+def lift_and_shift_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Copy every landed table to a new store and reconcile both sides."""
+    from ledgerlake.sources.feeds import LANDED_TABLES, read_table
+
+    source = {name: read_table(spark, root, name) for name in LANDED_TABLES}
+    return O.copy_and_reconcile(source, _store(spark, "lift-and-shift"))
+
+
+def feed_table_family_create(spark: SparkSession, root: str) -> DataFrame:
+    """Create each feed's landing, success and discard tables and list their columns."""
+    from functools import reduce
+
+    from ledgerlake.sources.feeds import ALL_FEEDS, read_table
+
+    store = _store(spark, "table-family")
+    database = "ll_" + store.root.rsplit("-", 1)[-1]
+    listings = []
+    for feed in ALL_FEEDS:
+        O.drop_table_family(spark, feed, database)
+        O.create_table_family(spark, store, feed, read_table(spark, root, feed).schema, database)
+        listings.append(O.list_table_family(spark, feed, database))
+    return reduce(DataFrame.unionByName, listings)
+
+
+AUDIT_NAME_WIDTH = 50
+AUDIT_NAME_WIDENED = 300
+
+
+def audit_file_name_widen(spark: SparkSession, root: str) -> DataFrame:
+    """Widen the audit log's file name from 50 to 300 characters, keeping every row."""
+    store = _store(spark, "audit-widen")
+    audit = Feeds(spark, root).load_audit
+    store.replace(O.declare_width(audit, "file_name", AUDIT_NAME_WIDTH), "audit")
+    return O.widen_column(store, "audit", "file_name", AUDIT_NAME_WIDENED)
+
+
+def landing_truncate_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Truncate-and-load of the latest delivery file, run twice: the rerun leaves the
+    landing table with that file's rows once."""
+    txn = Feeds(spark, root).txn_feed
+    order = txn.groupBy("src_file").agg(F.min("arrived_at").alias("_first"))
+    last = order.orderBy(F.col("_first").desc(), F.col("src_file").desc()).first()["src_file"]
+    store = _store(spark, "landing-reload")
+    rows = txn.where(F.col("src_file") == last)
+    O.truncate_and_load(store, "landing/txn", rows)
+    O.truncate_and_load(store, "landing/txn", rows)
+    return store.read("landing/txn")
+
+
+def fact_staging_timestamp_match(spark: SparkSession, root: str) -> DataFrame:
+    """The literal time-only matching of fact and staged rows, as an impact report."""
+    feeds = Feeds(spark, root)
+    store = _store(spark, "timestamp-match")
+    dims = X.Dimensions.from_feeds(feeds)
+    X.load_transactions(store, feeds.txn_feed, dims)
+    return O.fact_staging_timestamp_match(X.FactStore(store).read(), feeds.txn_feed)
+
+
+# ---------------------------------------------------------------- loads
+
+
+INCREMENTAL_CUTOFF = "2024-07-01 00:00:00"
+
+
+def transaction_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Two incremental runs: the rows that arrived before the cutoff, then only the rows at
+    or after the stored high-water mark; the fact after run 2 is returned."""
+    feeds = Feeds(spark, root)
+    dims = X.Dimensions.from_feeds(feeds)
+    store = _store(spark, "incremental")
+    cutoff = F.lit(INCREMENTAL_CUTOFF).cast("timestamp_ntz")
+    X.load_increment(store, feeds.txn_feed.where(F.col("arrived_at") < cutoff), dims, run=1)
+    X.load_increment(store, feeds.txn_feed, dims, run=2)
+    return X.FactStore(store).read().select(*X.FACT_COLUMNS)
+
+
+def transaction_fact_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact by month and report what each stored month holds, read back."""
+    feeds = Feeds(spark, root)
+    dims = X.Dimensions.from_feeds(feeds)
+    store = _store(spark, "partitioned-fact")
+    X.load_transactions(store, feeds.txn_feed, dims)
+    stored = X.FactStore(store).read()
+    return stored.groupBy("txn_month").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("credit").cast("decimal(29,4)").alias("credit_total"),
+        F.sum("debit").cast("decimal(29,4)").alias("debit_total"),
+    )
+
+
+def warehouse_end_to_end_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load masters, branches, customers, accounts, the bridge and the fact in foreign-key
+    order into one store; returns the run's audit rows."""
+    from ledgerlake.plans.warehouse import load_warehouse
+
+    return load_warehouse(Feeds(spark, root), _store(spark, "warehouse"))

@@ -34,16 +34,19 @@ class MasterSpec:
     key_out: str
     id_col: str
     id_type: str
-    attributes: dict  # output name -> Column over the landed row
+    attributes: dict  # output name -> function building the Column over the landed row
 
 
 def _trimmed(col):
-    return F.trim(F.col(col))
+    return lambda: F.trim(F.col(col))
 
 
 def _trimmed_or_null(col):
-    t = F.trim(F.col(col))
-    return F.when(t != "", t)
+    def build():
+        t = F.trim(F.col(col))
+        return F.when(t != "", t)
+
+    return build
 
 
 BANK = MasterSpec("bank", "bank_code", "bank_code", "bank_id", "int", {"bank_name": _trimmed("bank_name")})
@@ -70,7 +73,7 @@ def load_master(staged: DataFrame, spec: MasterSpec, existing: DataFrame | None
     """
     keyed = staged.select(
         norm_key(spec.key).alias(spec.key_out),
-        *[expr.alias(name) for name, expr in spec.attributes.items()],
+        *[build().alias(name) for name, build in spec.attributes.items()],
         "src_file",
         "src_line",
     ).where(F.col(spec.key_out).isNotNull() & (F.col(spec.key_out) != ""))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import parse_datetime
+from ledgerlake.functions.dates import file_date, parse_datetime
 from ledgerlake.functions.numbers import money_unreadable, to_money
 from ledgerlake.functions.text import is_blank, norm_key, rkey
 from ledgerlake.operators.dedup import latest_by
@@ -188,7 +188,7 @@ class FactStore:
         existing = self.read()
         if existing is None:
             fresh = dense_ids(winners, ["trans_id"], "fact_id")
-            self.store.replace_partitions(fresh, self.TABLE, ("txn_month",))
+            self.store.replace_partitions(fresh, self.TABLE, ("txn_month",), cluster=True)
             return
         old = existing.select(
             "trans_id",
@@ -216,7 +216,7 @@ class FactStore:
         new_content = materialize(untouched.unionByName(updates.select(existing.columns)))
         affected = {r.m for r in months.collect()}
         kept = {r.txn_month for r in new_content.select("txn_month").distinct().collect()}
-        self.store.replace_partitions(new_content, self.TABLE, ("txn_month",))
+        self.store.replace_partitions(new_content, self.TABLE, ("txn_month",), cluster=True)
         self.store.clear_partitions(self.TABLE, "txn_month", sorted(affected - kept))
 
 
@@ -252,7 +252,10 @@ def load_transactions(store: Store, txn: DataFrame, dims: Dimensions, loaded_at=
     """Validate and upsert landed transactions into the stored fact; write rejected rows per
     file and one audit row per file. Returns the audit rows of this load."""
     staged = materialize(stage_transactions(txn, dims))
-    store.replace_partitions(rejected_rows(staged, txn.columns), "txn/discard", ("src_file",))
+    rejected = rejected_rows(staged, txn.columns).withColumn(
+        "delivery_month", F.coalesce(F.date_format(file_date("src_file"), "yyyy-MM"), F.lit("unknown"))
+    )
+    store.replace_files(rejected, "txn/discard", txn.select("src_file").distinct())
     accepted = accepted_rows(staged)
     facts = FactStore(store)
     prior = facts.read()
@@ -319,3 +322,25 @@ def star(fact: DataFrame, dims: Dimensions) -> DataFrame:
         .join(branch, "branch_id")
     )
     return out.select(*STAR_COLUMNS)
+
+
+def load_increment(store: Store, txn: DataFrame, dims: Dimensions, run: int, loaded_at=None) -> DataFrame:
+    """Incremental load driven by a stored high-water mark on arrival time.
+
+    Selects the rows that arrived at or after the mark of the previous run (everything on
+    an empty target), as a literal filter that reaches the parquet scan, upserts them and
+    stores the new mark: the greatest arrival time read. Rows at the mark are read again,
+    which the upsert ignores because their arrival key does not increase.
+    """
+    marks = store.read_or_none("txn/high_water_mark")
+    mark = marks.agg(F.max("mark")).first()[0] if marks is not None else None
+    selected = txn if mark is None else txn.where(F.col("arrived_at") >= F.lit(mark).cast("timestamp_ntz"))
+    selected = materialize(selected)
+    audit = load_transactions(store, selected, dims, loaded_at)
+    new_mark = selected.agg(F.max("arrived_at")).first()[0]
+    spark = txn.sparkSession
+    store.append(
+        spark.createDataFrame([(run, new_mark if new_mark is not None else mark)], "run int, mark timestamp_ntz"),
+        "txn/high_water_mark",
+    )
+    return audit

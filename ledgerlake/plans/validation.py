@@ -18,7 +18,7 @@ from ledgerlake.functions.dates import is_date
 from ledgerlake.functions.numbers import is_numeric
 from ledgerlake.functions.text import as_text, rkey, text_len
 from ledgerlake.operators.rules import Rule, survivors, violations
-from ledgerlake.sources.store import Store
+from ledgerlake.sources.store import Store, materialize
 
 # Email providers the live rule accepts, as they must appear after the at sign.
 EMAIL_PROVIDERS = ("@gmail.", "@outlook.", "@yahoo.", "@hotmail.")
@@ -144,22 +144,32 @@ def file_counts(landing: DataFrame, discard: DataFrame, success: DataFrame) -> D
 
 
 def write_audit(store: Store, audit: DataFrame, feed: str, loaded_at=None) -> None:
-    """Write audit rows for the loaded files; a rerun of a file replaces its audit row."""
+    """Record audit rows for the loaded files; a rerun of a file replaces its audit row.
+
+    The audit log is partitioned by feed. A load rewrites its feed's partition from the
+    stored rows of other files plus the new rows (the audit holds one row per file, so the
+    partition stays small)."""
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
-    rows = audit.select("*", stamp.alias("loaded_at"), F.lit(feed).alias("feed"))
-    store.replace_partitions(rows, "audit", ("feed", "file_name"))
+    rows = audit.select(*AUDIT_COLUMNS, stamp.alias("loaded_at"), F.lit(feed).alias("feed"))
+    existing = store.read_or_none("audit")
+    if existing is not None:
+        kept = existing.where(F.col("feed") == feed).join(
+            rows.select("file_name"), "file_name", "left_anti"
+        )
+        rows = materialize(kept.select(*rows.columns).unionByName(rows))
+    store.replace_partitions(rows.coalesce(1), "audit", ("feed",))
 
 
 def validate_and_load(store: Store, landing: DataFrame, check: FeedCheck, loaded_at=None) -> DataFrame:
     """Validate every file of ``landing``, write discard and success partitioned by file
     (a rerun of a file replaces its outputs), append the audit rows and return them."""
     discard = violations(landing, check.rules)
-    store.replace_partitions(discard, f"{check.feed}/discard", ("src_file",))
+    store.replace_partitions(discard, f"{check.feed}/discard", ("src_file",), cluster=True)
     discard = store.read(f"{check.feed}/discard", like=discard)
     success = survivors(landing, discard, check.key)
-    store.replace_partitions(success, f"{check.feed}/success", ("src_file",))
+    store.replace_partitions(success, f"{check.feed}/success", ("src_file",), cluster=True)
     if check is ACCOUNT:
-        store.replace_partitions(valid_cards(landing), f"{check.feed}/valid_cards", ("src_file",))
+        store.replace_partitions(valid_cards(landing), f"{check.feed}/valid_cards", ("src_file",), cluster=True)
     files = landing.select("src_file").distinct()
     discard = store.read(f"{check.feed}/discard", like=discard).join(files, "src_file", "left_semi")
     success = store.read(f"{check.feed}/success", like=landing).join(files, "src_file", "left_semi")

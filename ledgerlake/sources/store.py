@@ -56,8 +56,16 @@ class Store:
             df = target.limit(0).unionByName(df, allowMissingColumns=True).select(*target.columns)
         df.write.mode("append").parquet(self.path(name))
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: tuple[str, ...]) -> None:
-        """Replace exactly the partitions present in ``df``; other partitions stay."""
+    def replace_partitions(
+        self, df: DataFrame, name: str, partition_by: tuple[str, ...], cluster: bool = False
+    ) -> None:
+        """Replace exactly the partitions present in ``df``; other partitions stay.
+
+        With ``cluster`` the rows are first range-partitioned by the partition columns, so
+        each task writes a contiguous run of partitions (few files per partition) and a
+        large partition is still split over several tasks."""
+        if cluster:
+            df = df.repartitionByRange(*partition_by)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -65,6 +73,18 @@ class Store:
             .parquet(self.path(name))
         )
 
+    def replace_files(self, df: DataFrame, name: str, files: DataFrame, month: str = "delivery_month") -> None:
+        """Replace the rows of the loaded delivery files, partitioned by ``month`` (a column
+        of ``df``). Partitions are few (one per month) even when a load spans many daily
+        files; a month a load touches is rewritten from its other files' stored rows plus
+        the new rows, so rerunning a file replaces its rows instead of adding to them."""
+        existing = self.read_or_none(name)
+        if existing is not None:
+            months = df.select(month).distinct()
+            kept = existing.join(months, month, "left_semi").join(files, "src_file", "left_anti")
+            df = materialize(kept.select(*df.columns).unionByName(df))
+        self.replace_partitions(df, name, (month,), cluster=True)
+
     def clear_partitions(self, name: str, column: str, values: list[str]) -> None:
         """Remove the rows of the given partitions (e.g. months a correction emptied)."""
         if not values or not self.exists(name):
