@@ -22,7 +22,7 @@ from ledgerlake.plans import risk as K
 from ledgerlake.plans import validation as V
 from ledgerlake.session import run_folder
 from ledgerlake.sources.feeds import Feeds
-from ledgerlake.sources.store import Store
+from ledgerlake.sources.store import Store, materialize
 
 
 def _store(spark: SparkSession, label: str) -> Store:
@@ -143,9 +143,10 @@ def customer_account_bridge_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, root: str):
+    """The fact (checkpointed once) with its dimensions, derived from the landed feeds."""
     feeds = Feeds(spark, root)
     dims = X.Dimensions.from_feeds(feeds)
-    return X.transaction_fact(feeds, dims), dims, feeds
+    return materialize(X.transaction_fact(feeds, dims)), dims, feeds
 
 
 def transaction_fact_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -52,8 +52,11 @@ class Dimensions:
 
     @classmethod
     def from_feeds(cls, feeds: Feeds) -> "Dimensions":
+        """Load every dimension from the landed feeds. Each is checkpointed once, so plans
+        that use it read the stored rows instead of re-deriving them, and the masters are
+        broadcast only after their row count is checked."""
         masters = {
-            name: bounded_broadcast(D.load_master(getattr(feeds, f"{name}_feed"), spec))
+            name: bounded_broadcast(materialize(D.load_master(getattr(feeds, f"{name}_feed"), spec)))
             for name, spec in D.MASTERS.items()
         }
         return cls(
@@ -61,9 +64,9 @@ class Dimensions:
             product=masters["product"],
             channel=masters["channel"],
             txn_type=masters["txn_type"],
-            branch=D.branch_dimension(feeds.branch_feed),
-            account=D.account_dimension(feeds.account_feed),
-            bridge=D.bridge(feeds.holder_feed, feeds.customer_feed, feeds.account_feed),
+            branch=materialize(D.branch_dimension(feeds.branch_feed)),
+            account=materialize(D.account_dimension(feeds.account_feed)),
+            bridge=materialize(D.bridge(feeds.holder_feed, feeds.customer_feed, feeds.account_feed)),
         )
 
 
@@ -173,23 +176,24 @@ class FactStore:
 
     def __init__(self, store: Store):
         self.store = store
+        self.last_affected: set[str] = set()
 
     def read(self) -> DataFrame | None:
         return self.store.read_or_none(self.TABLE)
 
-    def upsert(self, winners: DataFrame) -> None:
+    def upsert(self, winners: DataFrame) -> set[str]:
         """Merge latest versions into the fact.
 
         A staged version replaces the stored one only when it arrived later, so replays are
         no-ops. New trans_ids get ids after the current maximum in trans_id order; existing
         ids never change. Only touched months are rewritten, and a month left without rows
-        is cleared.
+        is cleared. Returns the months that were rewritten.
         """
         existing = self.read()
         if existing is None:
             fresh = dense_ids(winners, ["trans_id"], "fact_id")
             self.store.replace_partitions(fresh, self.TABLE, ("txn_month",), cluster=True)
-            return
+            return {r.txn_month for r in fresh.select("txn_month").distinct().collect()}
         old = existing.select(
             "trans_id",
             F.col("fact_id").alias("_old_id"),
@@ -218,6 +222,7 @@ class FactStore:
         kept = {r.txn_month for r in new_content.select("txn_month").distinct().collect()}
         self.store.replace_partitions(new_content, self.TABLE, ("txn_month",), cluster=True)
         self.store.clear_partitions(self.TABLE, "txn_month", sorted(affected - kept))
+        return affected
 
 
 def file_change_counts(accepted: DataFrame, prior_ids: DataFrame | None) -> DataFrame:
@@ -248,9 +253,14 @@ TXN_AUDIT_COLUMNS = (
 )
 
 
-def load_transactions(store: Store, txn: DataFrame, dims: Dimensions, loaded_at=None) -> DataFrame:
+def load_transactions(
+    store: Store, txn: DataFrame, dims: Dimensions, loaded_at=None, audit: DataFrame | None = None
+) -> DataFrame:
     """Validate and upsert landed transactions into the stored fact; write rejected rows per
-    file and one audit row per file. Returns the audit rows of this load."""
+    file and one audit row per file (after the data). Returns the audit rows of this load.
+
+    ``audit`` supplies audit rows computed earlier for the same rows (a replayed stream
+    batch), so counts keep referring to the fact as it was before the first attempt."""
     staged = materialize(stage_transactions(txn, dims))
     rejected = rejected_rows(staged, txn.columns).withColumn(
         "delivery_month", F.coalesce(F.date_format(file_date("src_file"), "yyyy-MM"), F.lit("unknown"))
@@ -258,15 +268,24 @@ def load_transactions(store: Store, txn: DataFrame, dims: Dimensions, loaded_at=
     store.replace_files(rejected, "txn/discard", txn.select("src_file").distinct())
     accepted = accepted_rows(staged)
     facts = FactStore(store)
-    prior = facts.read()
-    prior_ids = materialize(prior.select("trans_id")) if prior is not None else None
+    if audit is None:
+        audit = materialize(transaction_audit(staged, facts.read()))
+    facts.last_affected = facts.upsert(latest_versions(accepted))
+    write_audit(store, audit, "txn", loaded_at)
+    return audit
+
+
+def transaction_audit(staged: DataFrame, prior_fact: DataFrame | None) -> DataFrame:
+    """Per file: landed, rejected and accepted rows, and new and existing trans_ids."""
+    accepted = accepted_rows(staged)
+    prior_ids = materialize(prior_fact.select("trans_id")) if prior_fact is not None else None
     changes = file_change_counts(accepted, prior_ids)
     per_file = staged.groupBy(F.col("src_file")).agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.size("reasons") > 0).alias("error_records"),
         F.count_if(F.size("reasons") == 0).alias("loaded_records"),
     )
-    audit = per_file.join(changes, "src_file", "left").select(
+    return per_file.join(changes, "src_file", "left").select(
         F.col("src_file").alias("file_name"),
         "total_records",
         F.coalesce("new_records", F.lit(0)).alias("new_records"),
@@ -274,10 +293,6 @@ def load_transactions(store: Store, txn: DataFrame, dims: Dimensions, loaded_at=
         "error_records",
         "loaded_records",
     )
-    audit = materialize(audit)
-    facts.upsert(latest_versions(accepted))
-    write_audit(store, audit, "txn", loaded_at)
-    return audit
 
 
 # ---------------------------------------------------------------- star join
