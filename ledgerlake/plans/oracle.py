@@ -191,3 +191,102 @@ ORACLE_SQL: dict[str, str] = {
     "late_arrival_report": LATE_ARRIVAL_SQL,
     "feed_primary_key_violations": FEED_PRIMARY_KEY_VIOLATIONS_SQL,
 }
+
+
+def _fact_ctes() -> str:
+    """CTEs ending in ``fact``: the accepted, latest version of every transaction."""
+    acct_discard = ACCOUNT_DISCARD.replace("FROM landing", "FROM account_feed")
+    return f"""
+bank AS ({BANK_MASTER_SQL}),
+channel AS ({CHANNEL_MASTER_SQL}),
+ttype AS ({TXN_TYPE_MASTER_SQL}),
+branch_dim AS (
+  SELECT branch_id, upper(trim(branch_code)) AS code FROM (
+    SELECT rtrim(branch_id) AS branch_id, branch_code,
+           row_number() OVER (PARTITION BY rtrim(branch_id) ORDER BY src_file DESC, src_line DESC) AS rn
+    FROM branch_feed
+    WHERE {parsed_datetime('branch_open_date')} IS NOT NULL AND branch_id IS NOT NULL AND trim(branch_id) <> ''
+  ) WHERE rn = 1
+),
+acct_discard AS ({acct_discard}),
+acct_bad AS (SELECT DISTINCT src_file, rtrim(account_id) AS k FROM acct_discard WHERE account_id IS NOT NULL),
+acct_success AS (
+  SELECT l.* FROM account_feed l
+  WHERE NOT EXISTS (SELECT 1 FROM acct_bad b WHERE b.src_file = l.src_file AND b.k = rtrim(l.account_id))
+),
+acct_dim AS (
+  SELECT account_id, branch_code FROM (
+    SELECT rtrim(account_id) AS account_id, branch_code,
+           row_number() OVER (PARTITION BY rtrim(account_id) ORDER BY src_file DESC, src_line DESC) AS rn
+    FROM acct_success
+    WHERE account_id IS NOT NULL AND trim(account_id) <> ''
+      AND (balance IS NULL OR trim(balance) = '' OR {money('balance')} IS NOT NULL)
+  ) WHERE rn = 1
+),
+holder_discard AS (
+  SELECT * FROM holder_feed h
+  WHERE (customer_id IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM customer_feed c WHERE rtrim(c.client_id) = rtrim(h.customer_id)))
+     OR (account_id IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM account_feed a WHERE rtrim(a.account_id) = rtrim(h.account_id)))
+),
+bridge AS (
+  SELECT h.* FROM holder_feed h
+  WHERE NOT EXISTS (SELECT 1 FROM holder_discard d WHERE rtrim(d.customer_acc_id) = rtrim(h.customer_acc_id))
+),
+links AS (
+  SELECT upper(trim(account_id)) AS ak, min(try_cast(trim(customer_acc_id) AS BIGINT)) AS link
+  FROM bridge
+  WHERE account_id IS NOT NULL AND regexp_full_match(trim(customer_acc_id), '[0-9]+')
+  GROUP BY 1
+),
+branch_by_code AS (
+  SELECT code, min(try_cast(branch_id AS BIGINT)) AS bid FROM branch_dim
+  WHERE code IS NOT NULL AND try_cast(branch_id AS BIGINT) IS NOT NULL GROUP BY 1
+),
+acct_branch AS (
+  SELECT upper(trim(a.account_id)) AS ak, min(b.bid) AS bid
+  FROM acct_dim a JOIN branch_by_code b ON upper(trim(a.branch_code)) = b.code GROUP BY 1
+),
+staged AS (
+  SELECT t.*, {parsed_datetime('t.transaction_date')} AS ts, ch.channel_id, tt.txn_type_id,
+         bk.bank_id AS bank_ref, l.link, ab.bid
+  FROM txn_feed t
+  LEFT JOIN channel ch ON upper(trim(t.channel)) = ch.channel_type
+  LEFT JOIN ttype tt ON upper(trim(t.txn_type)) = tt.txn_type_name
+  LEFT JOIN bank bk ON upper(trim(t.bank_id)) = CAST(bk.bank_id AS VARCHAR)
+  LEFT JOIN links l ON upper(trim(t.account_id)) = l.ak
+  LEFT JOIN acct_branch ab ON upper(trim(t.account_id)) = ab.ak
+),
+accepted AS (
+  SELECT * FROM staged
+  WHERE trans_id IS NOT NULL AND trim(trans_id) <> '' AND ts IS NOT NULL
+    AND NOT {money_bad('credit')} AND NOT {money_bad('debit')} AND NOT {money_bad('balance')}
+    AND channel_id IS NOT NULL AND txn_type_id IS NOT NULL AND bank_ref IS NOT NULL
+    AND link IS NOT NULL AND bid IS NOT NULL
+),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY rtrim(trans_id) ORDER BY arrived_at DESC, src_file DESC, src_line DESC) AS rn
+  FROM accepted
+),
+fact AS (
+  SELECT rtrim(trans_id) AS trans_id, CAST(row_number() OVER (ORDER BY rtrim(trans_id)) AS BIGINT) AS fact_id,
+         link AS customer_acc_id, CAST(channel_id AS INTEGER) AS channel_id,
+         CAST(txn_type_id AS SMALLINT) AS txn_type_id, CAST(bank_ref AS INTEGER) AS bank_id, bid AS branch_id,
+         ts AS transaction_date, {money('balance')} AS balance, {money('credit')} AS credit, {money('debit')} AS debit
+  FROM latest WHERE rn = 1
+)"""
+
+
+TRANSACTION_FACT_SQL = f"WITH {_fact_ctes()}\nSELECT * FROM fact"
+
+MONTHLY_STAR_REPORT_SQL = f"""WITH {_fact_ctes()}
+SELECT strftime(f.transaction_date, '%Y-%m') AS txn_month, c.channel_type, t.txn_type_name, b.bank_name,
+       CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(f.credit) AS DECIMAL(29,4)) AS credit_total,
+       CAST(sum(f.debit) AS DECIMAL(29,4)) AS debit_total
+FROM fact f JOIN channel c USING (channel_id) JOIN ttype t USING (txn_type_id) JOIN bank b USING (bank_id)
+GROUP BY 1, 2, 3, 4
+"""
+
+ORACLE_SQL["transaction_fact_upsert"] = TRANSACTION_FACT_SQL
+ORACLE_SQL["monthly_star_report"] = MONTHLY_STAR_REPORT_SQL
