@@ -43,11 +43,12 @@ def _c(name):
 
 
 def email_domain_provider(email) -> F.Column:
-    """Text between the first ``@`` and the next ``.`` ('' when there is none)."""
+    """Text between the first ``@`` and the next ``.`` ('' when there is none; NULL for NULL)."""
     at = F.locate("@", email)
     dot = F.position(F.lit("."), email, at + 1)
     length = dot - at - 1
-    return F.when(length >= 1, F.substring(email, at + 1, length)).otherwise(F.lit(""))
+    provider = F.when(length >= 1, F.substring(email, at + 1, length)).otherwise(F.lit(""))
+    return F.when(email.isNotNull(), provider)
 
 
 def email_domain_rule_fires(email) -> F.Column:
