@@ -507,3 +507,17 @@ def warehouse_end_to_end_load(spark: SparkSession, root: str) -> DataFrame:
     from ledgerlake.plans.warehouse import load_warehouse
 
     return load_warehouse(Feeds(spark, root), _store(spark, "warehouse"))
+
+
+def account_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Dense, repeatable account keys 1..n in ascending account_id order, numbered across
+    all tasks; stored, so a later run keeps existing keys and numbers unseen ids after them."""
+    from ledgerlake.functions.text import is_blank, rkey
+    from ledgerlake.operators.keys import assign_new_ids
+
+    store = _store(spark, "account-keys")
+    feed = Feeds(spark, root).account_feed
+    members = feed.where(~is_blank("account_id")).select(rkey("account_id").alias("account_id")).distinct()
+    keys = assign_new_ids(members, store.read_or_none("keys/account"), "account_id", "account_sk")
+    store.replace(keys.select("account_id", "account_sk"), "keys/account")
+    return store.read("keys/account")

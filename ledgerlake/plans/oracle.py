@@ -290,3 +290,10 @@ GROUP BY 1, 2, 3, 4
 
 ORACLE_SQL["transaction_fact_upsert"] = TRANSACTION_FACT_SQL
 ORACLE_SQL["monthly_star_report"] = MONTHLY_STAR_REPORT_SQL
+
+ACCOUNT_SURROGATE_KEYS_SQL = """
+SELECT k AS account_id, CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS account_sk
+FROM (SELECT DISTINCT rtrim(account_id) AS k FROM account_feed WHERE account_id IS NOT NULL AND trim(account_id) <> '')
+"""
+
+ORACLE_SQL["account_surrogate_keys"] = ACCOUNT_SURROGATE_KEYS_SQL
