@@ -254,7 +254,12 @@ TXN_AUDIT_COLUMNS = (
 
 
 def load_transactions(
-    store: Store, txn: DataFrame, dims: Dimensions, loaded_at=None, audit: DataFrame | None = None
+    store: Store,
+    txn: DataFrame,
+    dims: Dimensions,
+    loaded_at=None,
+    audit: DataFrame | None = None,
+    facts: "FactStore | None" = None,
 ) -> DataFrame:
     """Validate and upsert landed transactions into the stored fact; write rejected rows per
     file and one audit row per file (after the data). Returns the audit rows of this load.
@@ -267,7 +272,7 @@ def load_transactions(
     )
     store.replace_files(rejected, "txn/discard", txn.select("src_file").distinct())
     accepted = accepted_rows(staged)
-    facts = FactStore(store)
+    facts = facts or FactStore(store)
     if audit is None:
         audit = materialize(transaction_audit(staged, facts.read()))
     facts.last_affected = facts.upsert(latest_versions(accepted))

@@ -41,7 +41,7 @@ def _process_batch(store: Store, dims: Dimensions, maintainers: list[Maintainer]
             store.replace(transaction_audit(staged, FactStore(store).read()), pending)
             audit = store.read(pending)
         facts = FactStore(store)
-        load_transactions(store, batch, dims, audit=audit)
+        load_transactions(store, batch, dims, audit=audit, facts=facts)
         for maintain in maintainers:
             maintain(store, dims, facts.last_affected)
 
