@@ -115,6 +115,8 @@ def customer_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
         F.col("landed_rows").alias("total_records"),
         F.col("new_keys").alias("new_records"),
         F.col("existing_keys").alias("existing_records"),
+        F.lit(None).cast("bigint").alias("error_records"),
+        (F.col("new_keys") + F.col("existing_keys")).alias("loaded_records"),
     )
     store.replace(dim, "dim/customer")
     V.write_audit(store, counts, "customer_dim")
