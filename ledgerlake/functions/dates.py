@@ -3,9 +3,8 @@
 A landed value is a date when its trimmed text names a real calendar day with a year
 from 1753 to 9999 in one of the accepted layouts: ``M/d/yyyy`` (one or two digit month
 and day), ``yyyy-MM-dd``, ``yyyyMMdd`` or ``yyyy-MM-dd HH:mm:ss``; a date alone means
-midnight. Each layout is a regular expression whose groups are handed to
-``try_make_timestamp_ntz``, which rejects impossible days and times and does not depend on
-the session time zone.
+midnight. The parts go to ``try_make_timestamp_ntz``, which rejects impossible days and
+times and does not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -13,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts: (regular expression, group numbers of year, month, day, hour, minute,
-# second; 0 means the part is absent and taken as zero).
-DATETIME_LAYOUTS = (
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2, 0, 0, 0)),
-    (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, 0, 0, 0)),
-    (r"^(\d{4})(\d{2})(\d{2})$", (1, 2, 3, 0, 0, 0)),
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-)
+# Accepted layouts, as the shape the trimmed text must have and where the parts sit:
+# M/d/yyyy (one or two digit month and day), yyyy-MM-dd, yyyyMMdd, yyyy-MM-dd HH:mm:ss.
+MDY = r"^\d{1,2}/\d{1,2}/\d{4}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+COMPACT_DATE = r"^\d{8}$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 MIN_YEAR = 1753
 MAX_YEAR = 9999
@@ -30,33 +27,47 @@ def _as_column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    if group == 0:
-        return F.lit(0)
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
-def parse_datetime(col: Column | str, layouts=DATETIME_LAYOUTS) -> Column:
-    """Text to ``timestamp_ntz``; NULL when the text is no valid datetime."""
+def _at(text: Column, pos: int, length: int) -> Column:
+    return _int(F.substring(text, pos, length))
+
+
+def _stamp(y: Column, mo: Column, d: Column, h=None, mi=None, s=None) -> Column:
+    zero = F.lit(0)
+    ts = F.try_make_timestamp_ntz(y, mo, d, h if h is not None else zero, mi if mi is not None else zero,
+                                  s if s is not None else zero)
+    ok = y.between(MIN_YEAR, MAX_YEAR) & ((s < 60) if s is not None else F.lit(True))
+    return F.when(ok, ts)
+
+
+def parse_datetime(col: Column | str) -> Column:
+    """Text to ``timestamp_ntz``; NULL when the text is no valid datetime.
+
+    The layout is recognised by one regular expression; the parts are then taken by
+    position (or by splitting at ``/``), which keeps the per-row cost low."""
     text = F.trim(_as_column(col))
-    parsed = None
-    for pattern, groups in layouts:
-        y, mo, d, h, mi, s = (_part(text, pattern, g) for g in groups)
-        ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
-        valid = text.rlike(pattern) & y.between(MIN_YEAR, MAX_YEAR) & (s < 60)
-        attempt = F.when(valid, ts)
-        parsed = attempt if parsed is None else F.coalesce(parsed, attempt)
-    return parsed
+    mdy = F.split(text, "/")
+    return (
+        F.when(text.rlike(ISO_DATETIME), _stamp(
+            _at(text, 1, 4), _at(text, 6, 2), _at(text, 9, 2), _at(text, 12, 2), _at(text, 15, 2), _at(text, 18, 2)))
+        .when(text.rlike(MDY), _stamp(
+            _int(F.element_at(mdy, 3)), _int(F.element_at(mdy, 1)), _int(F.element_at(mdy, 2))))
+        .when(text.rlike(ISO_DATE), _stamp(_at(text, 1, 4), _at(text, 6, 2), _at(text, 9, 2)))
+        .when(text.rlike(COMPACT_DATE), _stamp(_at(text, 1, 4), _at(text, 5, 2), _at(text, 7, 2)))
+    )
 
 
-def parse_date(col: Column | str, layouts=DATETIME_LAYOUTS) -> Column:
+def parse_date(col: Column | str) -> Column:
     """Text to ``date`` (the day of a datetime value); NULL when not a date."""
-    return F.to_date(parse_datetime(col, layouts))
+    return F.to_date(parse_datetime(col))
 
 
-def is_date(col: Column | str, layouts=DATETIME_LAYOUTS) -> Column:
+def is_date(col: Column | str) -> Column:
     """True when the text is a valid date or datetime; never NULL (NULL is not a date)."""
-    return F.coalesce(parse_datetime(col, layouts).isNotNull(), F.lit(False))
+    return F.coalesce(parse_datetime(col).isNotNull(), F.lit(False))
 
 
 def file_date(file_name: Column | str) -> Column:
