@@ -9,15 +9,19 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
-def matches(text: Column, pattern: Column, size: Callable[[Column], Column] = F.length) -> Column:
+def matches(text: Column, pattern: Column, size: Callable[[Column], Column] = F.length, context: int = 0) -> Column:
     """The leftmost non-overlapping matches as array<struct<match, gap>>; gap is the size of the text since the match before.
 
     The pattern must not match the empty string. Splitting and extracting use the same search,
-    so the pieces between the matches give their distances.
+    so the pieces between the matches give their distances. With ``context``, before and after
+    hold up to so many characters of the pieces on either side.
     """
-    gaps = F.transform(F.split(text, pattern, -1), size)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    return F.filter(F.arrays_zip(found.alias("match"), gaps.alias("gap")), lambda x: x["match"].isNotNull())
+    pieces = F.split(text, pattern, -1)
+    parts = [F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"), F.transform(pieces, size).alias("gap")]
+    if context:
+        parts.append(F.transform(pieces, lambda x: F.right(x, F.lit(context))).alias("before"))
+        parts.append(F.transform(F.slice(pieces, 2, F.size(pieces)), lambda x: F.left(x, F.lit(context))).alias("after"))
+    return F.filter(F.arrays_zip(*parts), lambda x: x["match"].isNotNull())
 
 
 def placed(found: DataFrame, keys: list[str], size: Callable[[Column], Column] = F.length) -> DataFrame:
@@ -26,7 +30,7 @@ def placed(found: DataFrame, keys: list[str], size: Callable[[Column], Column] =
     found: the keys and ``found`` (from :func:`matches`). The keys, together, name one search of
     one text; they may hold nulls.
     """
-    rows = found.select(*keys, F.posexplode("found").alias("nth", "hit")).select(*keys, "nth", "hit.match", "hit.gap")
+    rows = found.select(*keys, F.posexplode("found").alias("nth", "hit")).select(*keys, "nth", "hit.*")
     rows = rows.withColumn("size", size(F.col("match")))
     before = W.partitionBy(*keys).orderBy("nth").rowsBetween(W.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.col("size")).over(before)
