@@ -7,37 +7,36 @@ chunk by itself; so the same passage is cut alike wherever it stands, whatever w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import WORD_CHARACTER, fresh, row_key
+from ledgerlake.llm.steps import stored
+from ledgerlake.session import run_folder
 
 #: A chunk ends after one short line in so many, on average.
 LINES_PER_CHUNK = 2
 #: Characters from which on a line is a chunk by itself.
 LONG_LINE = 60
-#: Words that repeated chunks, side by side, must have to be removed. Shorter runs are headings and notices.
-MIN_WORDS = 20
-#: Ends a chunk within a joined text. Texts that hold it are left alone.
-_CUT = "\x00\x01\x00"
+#: Characters that repeated chunks, side by side, must have to be removed (some twenty words).
+#: Shorter runs are headings and notices.
+MIN_CHARS = 120
+#: Stand between lines and between chunks of a joined text. Texts that hold them are one chunk.
+_LINE, _CHUNK = "\x01", "\x02"
 
 
 def with_chunks(rows: DataFrame, text: str, chunks: str) -> DataFrame:
     """rows with the text cut into an array of chunks, which join to the same text again."""
-    lines = fresh(rows, "chunk_lines")
-    # the lines are used twice below, so that Spark works them out once and not within the lambda
-    rows = rows.withColumn(lines, F.split(F.col(f"`{text}`"), r"(?<=\n|[.!?]\x20)"))
+    lines, body = fresh(rows, "chunk_lines"), F.col(f"`{text}`")
+    parted = F.replace(F.replace(body, F.lit(". "), F.lit(". " + _LINE)), F.lit("\n"), F.lit("\n" + _LINE))
+    # the lines are used twice below, so that Spark works them out once for a text
+    rows = rows.withColumn(lines, F.split(parted, _LINE))
     before = F.concat(F.array(F.lit("")), F.col(lines))
-    ends = lambda line, last: F.pmod(F.xxhash64(last, line), F.lit(LINES_PER_CHUNK)) == 0
-    marked = F.zip_with(lines, before, lambda line, last: F.when(F.length(line) >= LONG_LINE, F.concat(F.lit(_CUT), line, F.lit(_CUT)))
-                        .when(ends(line, last), F.concat(line, F.lit(_CUT))).otherwise(line))
-    cut = F.filter(F.split(F.array_join(marked, ""), _CUT), lambda x: x != "")
-    return rows.withColumn(chunks, F.when(F.contains(F.col(f"`{text}`"), F.lit(_CUT)), F.array(F.col(f"`{text}`"))).otherwise(cut)).drop(lines)
-
-
-def _words(text: Column) -> Column:
-    return F.size(F.split(F.trim(text), r"[\x20\x09-\x0D]+"))
+    marked = F.zip_with(lines, before, lambda line, last: F.when(F.length(line) >= LONG_LINE, F.concat(F.lit(_CHUNK), line, F.lit(_CHUNK)))
+                        .when(F.pmod(F.xxhash64(last, line), F.lit(LINES_PER_CHUNK)) == 0, F.concat(line, F.lit(_CHUNK))).otherwise(line))
+    whole = F.contains(body, F.lit(_LINE)) | F.contains(body, F.lit(_CHUNK))
+    return rows.withColumn(chunks, F.when(whole, F.array(body)).otherwise(F.split(F.array_join(marked, ""), _CHUNK))).drop(lines)
 
 
 def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -47,20 +46,18 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     documents only. Of a chunk that repeats within the document that keeps it, the first stays.
     """
     rows = docs.select(row_key(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).alias("key"), F.col(f"`{text}`").alias("text"))
-    chunks = with_chunks(rows, "text", "chunks").select("key", F.posexplode("chunks").alias("place", "chunk")).where(F.col("chunk").rlike(WORD_CHARACTER))
+    chunks = with_chunks(rows, "text", "chunks").select("key", F.posexplode_outer("chunks").alias("place", "chunk")).where(F.col("chunk").rlike(WORD_CHARACTER))
     # the last bits of the key make room for the place, so that one number orders all chunks
     spot = F.col("key").bitwiseAND(F.lit(-(1 << 24))) + F.least("place", F.lit((1 << 24) - 1))
-    chunks = chunks.select("key", "place", "chunk", spot.alias("spot"))
-    texts = chunks.groupBy("chunk").agg(F.min("spot").alias("keeper"), F.max("spot").alias("last"))
+    texts = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(spot).alias("keeper"))
     # were two different chunks to share a hash, neither would count as repeated
-    repeated = texts.groupBy(F.xxhash64("chunk").alias("hash")).agg(F.min("keeper").alias("keeper"), F.max("last").alias("last"), F.count("*").alias("texts"))
-    repeated = repeated.where((F.col("keeper") < F.col("last")) & (F.col("texts") == 1)).select("hash", "keeper")
-    found = chunks.select("key", "place", "spot", F.xxhash64("chunk").alias("hash"), _words(F.col("chunk")).alias("words")).join(repeated, "hash")
-    found = found.dropDuplicates(["key", "place"])  # rows repeated in the table
+    repeated = texts.groupBy(F.xxhash64("chunk").alias("hash")).agg(F.max("n").alias("n"), F.min("keeper").alias("keeper"), F.count("*").alias("texts"))
+    repeated = repeated.where("n > 1 and texts = 1").select("hash", "keeper")
+    found = chunks.select("key", "place", F.xxhash64("chunk").alias("hash"), F.length("chunk").alias("chars")).join(repeated, "hash")
+    found = found.select("key", "place", "chars", (spot != F.col("keeper")).alias("extra")).dropDuplicates(["key", "place"])  # rows repeated in the table
     run = F.col("place") - F.row_number().over(W.partitionBy("key").orderBy("place"))
-    runs = found.withColumn("run", run).groupBy("key", "run").agg(
-        F.sum("words").alias("words"), F.collect_list(F.when(F.col("spot") != F.col("keeper"), F.col("place"))).alias("places"))
-    return runs.where((F.col("words") >= MIN_WORDS) & (F.size("places") > 0)).groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
+    runs = found.withColumn("run", run).groupBy("key", "run").agg(F.sum("chars").alias("chars"), F.collect_list(F.when(F.col("extra"), F.col("place"))).alias("places"))
+    return runs.where((F.col("chars") >= MIN_CHARS) & (F.size("places") > 0)).groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
@@ -72,7 +69,7 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     key, places, chunks = (fresh(docs, n) for n in ("chunk_key", "chunk_places", "chunk_texts"))
     body = F.col(f"`{text}`")
-    marks = repeated_chunks(docs, doc_id, text).select(F.col("key").alias(key), F.col("places").alias(places))
+    marks = stored(repeated_chunks(docs, doc_id, text), run_folder(docs.sparkSession, "line-chunks")).select(F.col("key").alias(key), F.col("places").alias(places))
     rows = docs.withColumn(key, row_key(F.col(f"`{doc_id}`"), body)).join(marks, key, "left")
     touched = F.when(F.col(places).isNotNull(), body)
     source = fresh(rows, "chunk_source")

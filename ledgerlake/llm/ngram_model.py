@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.steps import short_lived_shuffles
 from ledgerlake.llm.words import chain, hashed_words
 from ledgerlake.session import run_folder
 
 #: Text for each file of the model; bounds what one counting task holds.
 SHARD_BYTES = 32 << 20
-#: Words counted together before their counts are sent on.
-CHUNK = 1_500_000
+#: Words counted together before their counts are sent on; a task's memory grows with it.
+CHUNK = 400_000
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: What is kept for an n-gram shorter than the model's order: its occurrences, how many words
 #: come before it, the sum of counts that follow it, and how many followers count 1, 2, 3 or more.
@@ -149,7 +150,7 @@ def _add_up(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(sums[order].astype(np.float64), first, axis=0) if len(first) else sums.astype(np.float64)
+    return keys[first], np.add.reduceat(sums[order], first, axis=0, dtype=np.float64) if len(first) else sums.astype(np.float64)
 
 
 def _write(rows: DataFrame, model: NgramModel, length: int, columns: tuple[str, ...]) -> list:
@@ -209,11 +210,12 @@ def train_model(texts: DataFrame, text: str = "text", order: int = 2) -> NgramMo
             keys, counts = np.unique(_grams(tokens, order)[order][row >= 0], return_counts=True)
             yield _by_shard(keys, counts.astype(np.float32)[:, None], model.bits)
 
-    found = _write(column.mapInArrow(count, _ROWS), model, order, ("count",))
-    model.discounts[order] = _discounts([found.n1, found.n2, found.n3, found.n4])
-    for length in range(order - 1, 0, -1):
-        found = _write(column.mapInArrow(_lower_counts(model, length), _ROWS), model, length, _SUMS)
-        model.discounts[length] = _discounts([found.n1, found.n2, found.n3, found.n4])
+    with short_lived_shuffles(spark):
+        found = _write(column.mapInArrow(count, _ROWS), model, order, ("count",))
+        model.discounts[order] = _discounts([found.n1, found.n2, found.n3, found.n4])
+        for length in range(order - 1, 0, -1):
+            found = _write(column.mapInArrow(_lower_counts(model, length), _ROWS), model, length, _SUMS)
+            model.discounts[length] = _discounts([found.n1, found.n2, found.n3, found.n4])
     model.tokens, model.vocabulary = int(found.seen), int(found.known)
     if found.sum:
         weights = sum(d * n for d, n in zip(model.discounts[1], (found.n1, found.n2, found.more), strict=True))

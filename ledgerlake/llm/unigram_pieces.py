@@ -78,8 +78,22 @@ def _double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.array(base, np.int32), np.array(check, np.int32), np.array(value, np.int32)
 
 
-def load_pieces(model_file: str) -> Pieces:
-    """Read a SentencePiece model file that has byte pieces."""
+def _log_scores(score: np.ndarray, ids: list[int]) -> np.ndarray:
+    """Log probabilities where a model of merged pairs has 0, -1, -2 and so on: by Zipf's law the piece of rank r has a share of 1 / r."""
+    ranks = 1 - score[ids]
+    if len(ids) < 2 or sorted(ranks) != list(range(1, len(ids) + 1)):
+        return score
+    out = score.copy()
+    out[ids] = -np.log(ranks) - np.log((1 / ranks).sum())
+    return out
+
+
+def load_pieces(model_file: str, log_scores: bool = True) -> Pieces:
+    """Read a SentencePiece model file that has byte pieces.
+
+    log_scores: replace the ranks that a model of merged pairs has for scores by log probabilities;
+    without that, a path would cost the sum of its ranks, and frequent fragments would win over words.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -92,9 +106,11 @@ def load_pieces(model_file: str) -> Pieces:
         elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
             spelled.append(b"")
         else:
-            spelled.append(text.encode().replace("▁".encode(), _SPACE))
-            words[spelled[-1]] = i
+            spelled.append(text.replace("▁", " ").encode())
+            words[spelled[-1].replace(b" ", _SPACE)] = i
     score = np.array([model.get_score(i) for i in range(len(spelled))])
+    if log_scores:
+        score = _log_scores(score, list(words.values()))
     inner = re.compile(rb"[^\xff]\xff")
     return Pieces(*_double_array(words), score, byte_ids, spelled, not any(inner.search(w) for w in words), min(score[i] for i in words.values()) - _UNKNOWN_PENALTY)
 
@@ -183,10 +199,9 @@ def encode(texts: list[str], pieces: Pieces) -> list[np.ndarray]:
 
 
 def decode(ids: np.ndarray, pieces: Pieces) -> str:
-    """The text of piece ids: marks become spaces, the first one goes, byte pieces join into characters."""
+    """The text of piece ids: marks are spaces, the first one goes, byte pieces join into characters."""
     spelled = pieces.spelled
-    text = b"".join([spelled[i] for i in ids.tolist()]).replace(_SPACE, b" ")
-    return text.removeprefix(b" ").decode(errors="replace")
+    return b"".join([spelled[i] for i in ids.tolist()]).removeprefix(b" ").decode(errors="replace")
 
 
 def _groups(texts: pa.Array) -> Iterator[list[str]]:
