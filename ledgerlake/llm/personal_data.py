@@ -38,8 +38,8 @@ WIDE_PATTERNS = {
 #: A text without any of these has nothing to find.
 GATE = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]\s?[.,]\s?[0-9]", "card": r"[0-9](?:[\x20./_-]?[0-9]){11}", "phone": r"[0-9](?:[()\x20./-]{0,3}[0-9]){5}"}
 _HINTS = {
-    "email": r"(?i)mail|contact|write|@", "ip": r"(?i)\bip\b|address|host|server|login",
-    "card": r"(?i)card|visa|master|credit|debit|pay", "phone": r"(?i)tel|phone|call|fax|mobile|cell|\+[0-9]{0,3}\s?$",
+    "email": r"(?i)mail|contact|write", "ip": r"(?i)\bip\b|address|host|server|login",
+    "card": r"(?i)card|visa|master|credit|debit|pay", "phone": r"(?i)tel|phone|call|fax|mobile|cell",
 }
 #: Candidates that the trees learn from and the thresholds are calibrated on, at most about.
 SAMPLE = 20_000

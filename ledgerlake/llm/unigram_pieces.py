@@ -79,12 +79,15 @@ def _double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _log_scores(score: np.ndarray, ids: list[int]) -> np.ndarray:
-    """Log probabilities where a model of merged pairs has 0, -1, -2 and so on: by Zipf's law the piece of rank r has a share of 1 / r."""
-    ranks = 1 - score[ids]
-    if len(ids) < 2 or sorted(ranks) != list(range(1, len(ids) + 1)):
+    """Log probabilities of a model that has ranks for scores (whole numbers, in the order of its ids).
+
+    By Zipf's law the piece of rank r has a share of 1 / r. Other models' scores stay.
+    """
+    own = score[ids]
+    if not len(ids) or (own != np.rint(own)).any():
         return score
-    out = score.copy()
-    out[ids] = -np.log(ranks) - np.log((1 / ranks).sum())
+    out, ranks = score.copy(), np.arange(1, len(ids) + 1)
+    out[sorted(ids)] = -np.log(ranks) - np.log((1 / ranks).sum())
     return out
 
 
@@ -112,7 +115,7 @@ def load_pieces(model_file: str, log_scores: bool = True) -> Pieces:
     if log_scores:
         score = _log_scores(score, list(words.values()))
     inner = re.compile(rb"[^\xff]\xff")
-    return Pieces(*_double_array(words), score, byte_ids, spelled, not any(inner.search(w) for w in words), min(score[i] for i in words.values()) - _UNKNOWN_PENALTY)
+    return Pieces(*_double_array(words), score, byte_ids, spelled, not any(inner.search(w) for w in words), float(score[list(words.values())].min()) - _UNKNOWN_PENALTY)
 
 
 def _best_paths(words: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:

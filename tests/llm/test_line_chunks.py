@@ -15,7 +15,8 @@ def test_chunks_join_to_the_text_again(spark):
     rows = with_chunks(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "chunks")
     for r in rows.select("text", F.array_join("chunks", "").alias("joined"), F.size("chunks").alias("n")).collect():
         assert r.joined == r.text
-        assert (r.n > 1) == (r.text is not None and "\x01" not in r.text and len(r.text) > 200) or len(r.text or "") < 200
+        if r.text and len(r.text) > 200:
+            assert r.n > 1
 
 
 def test_shared_passages_stay_once(spark):

@@ -30,7 +30,9 @@ def test_same_pieces_as_the_library_with_a_unigram_model():
     at = model.rindex(b"\x18\x02\x20")
     pieces = load_pieces(vocabulary_file(), log_scores=False)
     library = sentencepiece.SentencePieceProcessor(model_proto=model[:at] + b"\x18\x01" + model[at + 2 :])
-    texts = some_texts()
+    rng = random.Random(3)
+    # letters with pieces of their own: after an unknown one the library's 32-bit sums no longer tell paths apart
+    texts = [" ".join("".join(rng.choices("aeinrstdlouücé", k=rng.randint(1, 12))) for _ in range(6)) for _ in range(300)]
     for text, ids in zip(texts, encode(texts, pieces), strict=True):
         theirs = library.encode(text)
         cost = lambda found: sum(pieces.score[i] for i in found)
