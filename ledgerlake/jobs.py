@@ -58,29 +58,31 @@ def customer_email_domain_rule(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
-def _master(spark: SparkSession, root: str, name: str) -> DataFrame:
-    spec = D.MASTERS[name]
-    return D.load_master(getattr(Feeds(spark, root), f"{name}_feed"), spec)
+def _master(spark: SparkSession, root: str, name: str, store: Store | None = None) -> DataFrame:
+    """Load a master into its stored dimension (a new one without ``store``); members keep their ids."""
+    store = store or _store(spark, f"{name}-master")
+    dim = D.load_master(getattr(Feeds(spark, root), f"{name}_feed"), D.MASTERS[name], store.read_version(f"dim/{name}"))
+    return store.append_version(dim, f"dim/{name}")
 
 
-def bank_master_load(spark: SparkSession, root: str) -> DataFrame:
+def bank_master_load(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Bank dimension: one member per bank code, ids 1..n in code order."""
-    return _master(spark, root, "bank")
+    return _master(spark, root, "bank", store)
 
 
-def product_master_load(spark: SparkSession, root: str) -> DataFrame:
+def product_master_load(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Product dimension: product types deduplicated ignoring case and blanks."""
-    return _master(spark, root, "product")
+    return _master(spark, root, "product", store)
 
 
-def channel_master_load(spark: SparkSession, root: str) -> DataFrame:
+def channel_master_load(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Channel dimension: channel types deduplicated ignoring case and blanks."""
-    return _master(spark, root, "channel")
+    return _master(spark, root, "channel", store)
 
 
-def txn_type_master_load(spark: SparkSession, root: str) -> DataFrame:
+def txn_type_master_load(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Transaction type dimension: repeated lines collapse to one member."""
-    return _master(spark, root, "txn_type")
+    return _master(spark, root, "txn_type", store)
 
 
 def branch_dimension_load(spark: SparkSession, root: str) -> DataFrame:
@@ -88,12 +90,11 @@ def branch_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     return D.branch_dimension(Feeds(spark, root).branch_feed)
 
 
-def account_dimension_load(spark: SparkSession, root: str) -> DataFrame:
-    """Current account dimension from validated rows, without secrets; stored then read back."""
-    store = _store(spark, "account-dimension")
-    dim = D.account_dimension(Feeds(spark, root).account_feed)
-    store.replace(dim, "dim/account")
-    return store.read("dim/account").select(*D.ACCOUNT_DIM_COLUMNS)
+def account_dimension_load(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Current account dimension from validated rows, without secrets; merged into the stored one."""
+    store = store or _store(spark, "account-dimension")
+    dim = D.account_dimension(Feeds(spark, root).account_feed, store.read_version("dim/account"))
+    return store.append_version(dim, "dim/account").select(*D.ACCOUNT_DIM_COLUMNS)
 
 
 def customer_typed_conform(spark: SparkSession, root: str) -> DataFrame:
@@ -104,23 +105,24 @@ def customer_typed_conform(spark: SparkSession, root: str) -> DataFrame:
     return typed
 
 
-def customer_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current customer dimension (latest validated, typed version of each client)."""
-    store = _store(spark, "customer-dimension")
+def customer_dimension_upsert(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Current customer dimension (latest validated, typed version of each client), merged into
+    the stored one; one audit row per file."""
+    store = store or _store(spark, "customer-dimension")
     feed = Feeds(spark, root).customer_feed
-    existing = store.read_or_none("dim/customer")
-    dim = D.customer_dimension(feed, existing)
-    counts = D.customer_file_change_counts(feed, existing).select(
+    existing = store.read_version("dim/customer")
+    loaded = D.customer_candidates(feed).groupBy("src_file").agg(F.count_distinct("client_id").alias("loaded_keys"))
+    counts = D.customer_file_change_counts(feed, existing).join(loaded, "src_file", "left").select(
         F.col("src_file").alias("file_name"),
         F.col("landed_rows").alias("total_records"),
         F.col("new_keys").alias("new_records"),
         F.col("existing_keys").alias("existing_records"),
         F.lit(None).cast("bigint").alias("error_records"),
-        (F.col("new_keys") + F.col("existing_keys")).alias("loaded_records"),
+        F.coalesce("loaded_keys", F.lit(0)).alias("loaded_records"),
     )
-    store.replace(dim, "dim/customer")
+    dim = store.append_version(D.customer_dimension(feed, existing), "dim/customer")
     V.write_audit(store, counts, "customer_dim")
-    return store.read("dim/customer").select(*D.CUSTOMER_DIM_COLUMNS)
+    return dim.select(*D.CUSTOMER_DIM_COLUMNS)
 
 
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
@@ -133,12 +135,13 @@ def customer_account_bridge_load(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     store = _store(spark, "bridge")
     discard, success = D.bridge_split(feeds.holder_feed, feeds.customer_feed, feeds.account_feed)
-    store.replace_partitions(discard, "bridge/discard", ("src_file",), cluster=True)
-    store.replace_partitions(success, "bridge/success", ("src_file",), cluster=True)
     landing = feeds.holder_feed
-    audit = V.file_counts(landing, store.read("bridge/discard"), store.read("bridge/success"))
+    files = landing.select("src_file").distinct()
+    store.replace_partitions(discard, "bridge/discard", ("src_file",), cluster=True, loaded=files)
+    store.replace_partitions(success, "bridge/success", ("src_file",), cluster=True, loaded=files)
+    audit = V.file_counts(landing, store.read("bridge/discard", like=discard), store.read("bridge/success", like=success))
     V.write_audit(store, audit, "holder")
-    return store.read("bridge/success").select(*D.BRIDGE_COLUMNS)
+    return store.read("bridge/success", like=success).select(*D.BRIDGE_COLUMNS)
 
 
 # ---------------------------------------------------------------- fact and star
@@ -450,16 +453,18 @@ def audit_file_name_widen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_truncate_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Truncate-and-load of the latest delivery file, run twice: the rerun leaves the
-    landing table with that file's rows once."""
+    """Full batch loads of the transaction landing table: each delivery file in turn empties the
+    table and fills it; the last file is loaded twice and still stands there once."""
     txn = Feeds(spark, root).txn_feed
-    order = txn.groupBy("src_file").agg(F.min("arrived_at").alias("_first"))
-    last = order.orderBy(F.col("_first").desc(), F.col("src_file").desc()).first()["src_file"]
     store = _store(spark, "landing-reload")
-    rows = txn.where(F.col("src_file") == last)
-    O.truncate_and_load(store, "landing/txn", rows)
-    O.truncate_and_load(store, "landing/txn", rows)
-    return store.read("landing/txn")
+    # one folder for each file, so that a load reads only its own
+    files = txn.withColumn("file", F.col("src_file"))
+    store.replace_partitions(files, "delivered", ("file",), cluster=True)
+    order = txn.groupBy("src_file").agg(F.min("arrived_at").alias("first")).orderBy("first", "src_file")
+    names = [r["src_file"] for r in order.collect()]
+    for name in [*names, *names[-1:]]:
+        O.truncate_and_load(store, "landing/txn", store.read(f"delivered/file={name}", like=txn))
+    return store.read("landing/txn", like=txn)
 
 
 def fact_staging_timestamp_match(spark: SparkSession, root: str) -> DataFrame:
@@ -511,15 +516,14 @@ def warehouse_end_to_end_load(spark: SparkSession, root: str) -> DataFrame:
     return load_warehouse(Feeds(spark, root), _store(spark, "warehouse"))
 
 
-def account_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+def account_surrogate_keys(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Dense, repeatable account keys 1..n in ascending account_id order, numbered across
     all tasks; stored, so a later run keeps existing keys and numbers unseen ids after them."""
     from ledgerlake.functions.text import is_blank, rkey
     from ledgerlake.operators.keys import assign_new_ids
 
-    store = _store(spark, "account-keys")
+    store = store or _store(spark, "account-keys")
     feed = Feeds(spark, root).account_feed
     members = feed.where(~is_blank("account_id")).select(rkey("account_id").alias("account_id")).distinct()
-    keys = assign_new_ids(members, store.read_or_none("keys/account"), "account_id", "account_sk")
-    store.replace(keys.select("account_id", "account_sk"), "keys/account")
-    return store.read("keys/account")
+    keys = assign_new_ids(members, store.read_version("keys/account"), "account_id", "account_sk")
+    return store.append_version(keys.select("account_id", "account_sk"), "keys/account")

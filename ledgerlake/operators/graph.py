@@ -1,8 +1,9 @@
-"""Connected components of a bipartite member-group graph by label propagation.
+"""Connected components of large graphs by alternating star contractions.
 
-Each member starts with its own id as label; every round, a group takes the smallest
-label of its members and each member the smallest label of its groups. Rounds repeat
-until no label changes; each round's labels are checkpointed to cut the lineage.
+Every node takes its neighbours to the smallest node it knows: first the larger neighbours
+(large star), then the smaller ones (small star). The graph turns into stars round the smallest
+node of each component in a number of rounds that grows with the logarithm of the graph, not with
+the length of its chains. Each round's edges are checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -13,20 +14,35 @@ from pyspark.sql import functions as F
 from ledgerlake.sources.store import materialize
 
 
-def bipartite_components(edges: DataFrame, member: str, group: str, max_rounds: int = 100) -> DataFrame:
-    """(member, component) where component is the smallest member id connected to it."""
-    links = materialize(edges.select(member, group).distinct())
-    labels = links.select(member).distinct().withColumn("label", F.col(member))
-    for _ in range(max_rounds):
-        group_label = links.join(labels, member).groupBy(group).agg(F.min("label").alias("glabel"))
-        proposed = links.join(group_label, group).groupBy(member).agg(F.min("glabel").alias("new_label"))
-        updated = materialize(
-            labels.join(proposed, member, "left").select(
-                member, F.least("label", F.coalesce("new_label", "label")).alias("label"), (F.col("new_label") < F.col("label")).alias("_changed")
-            )
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of edges (a, b); component is its smallest connected node.
+
+    Directions, repeated edges and loops make no difference; edges with a NULL end are ignored.
+    """
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
+    links = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        # the smallest node of each component stays linked to its own neighbours
+        large = large.where("a <> b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(least, "a")
+        small = small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(least.select("a", F.col("low").alias("b")))
+        links = materialize(small.distinct())
+        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == state:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = now
+    return nodes.join(links.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+
+
+def bipartite_components(edges: DataFrame, member: str, group: str) -> DataFrame:
+    """(member, component) where component is the smallest member id connected through shared groups."""
+    links = materialize(edges.select(member, group).distinct())
+    first = links.where(F.col(group).isNotNull()).groupBy(group).agg(F.min(member).alias("first"))
+    stars = links.join(first, group, "left").select(F.col(member).alias("a"), F.coalesce("first", member).alias("b"))
+    return connected_components(stars).withColumnRenamed("node", member)

@@ -57,13 +57,14 @@ def assign_new_ids(
     id_col: str,
     small: bool = False,
 ) -> DataFrame:
-    """Keys for ``members``: existing ids are kept, unseen keys get ids after the current
-    maximum in ascending key order. Returns members of both kinds with ``id_col``."""
+    """Keys for all members ever seen: existing ones keep their ids, also when ``members`` lacks
+    them, so that no id is given twice; unseen keys get ids after the current maximum in
+    ascending key order."""
     number = small_dense_ids if small else dense_ids
     if existing is None:
         return number(members, [key_col], id_col)
-    current_max = existing.agg(F.max(id_col)).first()[0] or 0
-    known = members.join(existing.select(key_col, id_col), key_col, "inner")
-    unseen = members.join(existing.select(key_col), key_col, "left_anti")
+    known = existing.select(key_col, id_col)
+    current_max = known.agg(F.max(id_col)).first()[0] or 0
+    unseen = members.join(known.select(key_col), key_col, "left_anti")
     fresh = number(unseen, [key_col], id_col, start_after=int(current_max))
-    return known.unionByName(fresh)
+    return known.unionByName(fresh.select(key_col, id_col))

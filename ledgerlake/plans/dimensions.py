@@ -83,8 +83,8 @@ def load_master(staged: DataFrame, spec: MasterSpec, existing: DataFrame | None
     if existing is not None:
         existing = existing.select(spec.key_out, F.col(spec.id_col).cast("bigint"), *spec.attributes)
         unseen = first.join(existing.select(spec.key_out), spec.key_out, "left_anti")
-        numbered = assign_new_ids(unseen, existing, spec.key_out, spec.id_col, small=True)
-        merged = existing.unionByName(numbered.select(existing.columns))
+        ids = assign_new_ids(unseen, existing, spec.key_out, spec.id_col, small=True)
+        merged = existing.unionByName(unseen.join(ids, spec.key_out).select(existing.columns))
     else:
         merged = assign_new_ids(first, None, spec.key_out, spec.id_col, small=True)
     return merged.select(

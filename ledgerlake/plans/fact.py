@@ -181,6 +181,14 @@ class FactStore:
     def read(self) -> DataFrame | None:
         return self.store.read_or_none(self.TABLE)
 
+    def touched_months(self, winners: DataFrame) -> DataFrame:
+        """(txn_month) of the given versions and of the stored rows with their trans_ids."""
+        months = winners.select("txn_month")
+        existing = self.read()
+        if existing is not None:
+            months = months.unionByName(existing.join(winners.select("trans_id"), "trans_id", "left_semi").select("txn_month"))
+        return months.distinct()
+
     def upsert(self, winners: DataFrame) -> set[str]:
         """Merge latest versions into the fact.
 
@@ -225,13 +233,13 @@ class FactStore:
         return affected
 
 
-def file_change_counts(accepted: DataFrame, prior_ids: DataFrame | None) -> DataFrame:
+def file_change_counts(accepted: DataFrame, prior_ids: DataFrame | None, landed: DataFrame | None = None) -> DataFrame:
     """Per file: distinct accepted trans_ids new to the fact and already there.
 
-    Files are ordered by their earliest arrival, then name; a trans_id counts as existing in
+    Files are ordered by the earliest arrival among their ``landed`` rows, then name; a trans_id counts as existing in
     a file when the fact held it before the load or an earlier file of the load carried it.
     """
-    order = accepted.groupBy("src_file").agg(F.min("arrived_at").alias("_first_arrival"))
+    order = (accepted if landed is None else landed).groupBy("src_file").agg(F.min("arrived_at").alias("_first_arrival"))
     pairs = accepted.select("src_file", "trans_id").distinct().join(order, "src_file")
     pairs = pairs.withColumn("_ord", F.struct("_first_arrival", "src_file"))
     first = pairs.groupBy("trans_id").agg(F.min("_ord").alias("_first_ord"))
@@ -260,23 +268,26 @@ def load_transactions(
     loaded_at=None,
     audit: DataFrame | None = None,
     facts: "FactStore | None" = None,
+    since=None,
 ) -> DataFrame:
     """Validate and upsert landed transactions into the stored fact; write rejected rows per
     file and one audit row per file (after the data). Returns the audit rows of this load.
 
     ``audit`` supplies audit rows computed earlier for the same rows (a replayed stream
-    batch), so counts keep referring to the fact as it was before the first attempt."""
+    batch), so counts keep referring to the fact as it was before the first attempt.
+    ``since`` is the arrival time up to which earlier loads have read: what they recorded for
+    the same files stays, and only later rows are counted."""
     staged = materialize(stage_transactions(txn, dims))
-    rejected = rejected_rows(staged, txn.columns).withColumn(
-        "delivery_month", F.coalesce(F.date_format(file_date("src_file"), "yyyy-MM"), F.lit("unknown"))
-    )
-    store.replace_files(rejected, "txn/discard", txn.select("src_file").distinct())
+    month = F.coalesce(F.date_format(file_date("src_file"), "yyyy-MM"), F.lit("unknown")).alias("delivery_month")
+    rejected = rejected_rows(staged, txn.columns).select("*", month)
+    store.replace_files(rejected, "txn/discard", txn.select("src_file", month).distinct(), since=since)
     accepted = accepted_rows(staged)
     facts = facts or FactStore(store)
     if audit is None:
-        audit = materialize(transaction_audit(staged, facts.read()))
+        counted = staged if since is None else staged.where(F.col("arrived_at") > F.lit(since).cast("timestamp_ntz"))
+        audit = materialize(transaction_audit(counted, facts.read()))
     facts.last_affected = facts.upsert(latest_versions(accepted))
-    write_audit(store, audit, "txn", loaded_at)
+    write_audit(store, audit, "txn", loaded_at, add=since is not None)
     return audit
 
 
@@ -284,7 +295,7 @@ def transaction_audit(staged: DataFrame, prior_fact: DataFrame | None) -> DataFr
     """Per file: landed, rejected and accepted rows, and new and existing trans_ids."""
     accepted = accepted_rows(staged)
     prior_ids = materialize(prior_fact.select("trans_id")) if prior_fact is not None else None
-    changes = file_change_counts(accepted, prior_ids)
+    changes = file_change_counts(accepted, prior_ids, staged)
     per_file = staged.groupBy(F.col("src_file")).agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.size("reasons") > 0).alias("error_records"),
@@ -350,17 +361,24 @@ def load_increment(store: Store, txn: DataFrame, dims: Dimensions, run: int, loa
     Selects the rows that arrived at or after the mark of the previous run (everything on
     an empty target), as a literal filter that reaches the parquet scan, upserts them and
     stores the new mark: the greatest arrival time read. Rows at the mark are read again,
-    which the upsert ignores because their arrival key does not increase.
+    which the upsert ignores because their arrival key does not increase. Each run adds one
+    row to ``txn/run_audit``.
     """
     marks = store.read_or_none("txn/high_water_mark")
     mark = marks.agg(F.max("mark")).first()[0] if marks is not None else None
     selected = txn if mark is None else txn.where(F.col("arrived_at") >= F.lit(mark).cast("timestamp_ntz"))
     selected = materialize(selected)
-    audit = load_transactions(store, selected, dims, loaded_at)
+    audit = load_transactions(store, selected, dims, loaded_at, since=mark)
     new_mark = selected.agg(F.max("arrived_at")).first()[0]
     spark = txn.sparkSession
     store.append(
         spark.createDataFrame([(run, new_mark if new_mark is not None else mark)], "run int, mark timestamp_ntz"),
         "txn/high_water_mark",
     )
+    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
+    totals = audit.agg(
+        F.lit(run).alias("run"), F.count("*").alias("files"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in TXN_AUDIT_COLUMNS if c != "file_name"], stamp.alias("loaded_at"),
+    )
+    store.append(totals, "txn/run_audit", fill_missing=True)
     return audit

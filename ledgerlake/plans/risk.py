@@ -120,7 +120,7 @@ def transaction_anomaly_scores(fact: DataFrame, dims: Dimensions) -> DataFrame:
     ``amount_z`` is the distance of log(1 + amount) from the account's mean in standard
     deviations; ``channel_rarity`` is one minus the share of the account's transactions on
     that channel; ``hour_rarity`` likewise for the hour of day. ``anomaly_score`` adds
-    the absolute z-score (capped at 10) and the two rarities. Statistics are aggregated per
+    the absolute z-score and the two rarities. Statistics are aggregated per
     account (and per account-channel, account-hour) and joined back, so no account's rows
     are gathered in one task.
     """
@@ -139,7 +139,7 @@ def transaction_anomaly_scores(fact: DataFrame, dims: Dimensions) -> DataFrame:
     z = F.when(F.col("_sd") > 0, (F.col("_x") - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0))
     channel_rarity = 1 - F.col("_nc") / F.col("_n")
     hour_rarity = 1 - F.col("_nh") / F.col("_n")
-    score = F.least(F.abs(z), F.lit(10.0)) + channel_rarity + hour_rarity
+    score = F.abs(z) + channel_rarity + hour_rarity
     return joined.select(
         "trans_id", "account_id", "transaction_date", F.col("amount").cast("decimal(20,4)").alias("amount"),
         z.alias("amount_z"), channel_rarity.alias("channel_rarity"), hour_rarity.alias("hour_rarity"),

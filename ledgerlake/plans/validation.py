@@ -144,8 +144,9 @@ def file_counts(landing: DataFrame, discard: DataFrame, success: DataFrame) -> D
     )
 
 
-def write_audit(store: Store, audit: DataFrame, feed: str, loaded_at=None) -> None:
+def write_audit(store: Store, audit: DataFrame, feed: str, loaded_at=None, add: bool = False) -> None:
     """Record audit rows for the loaded files; a rerun of a file replaces its audit row.
+    With ``add`` the rows count a further part of a file, and join what is recorded for it.
 
     The audit log is partitioned by feed. A load rewrites its feed's partition from the
     stored rows of other files plus the new rows (the audit holds one row per file, so the
@@ -154,25 +155,30 @@ def write_audit(store: Store, audit: DataFrame, feed: str, loaded_at=None) -> No
     rows = audit.select(*AUDIT_COLUMNS, stamp.alias("loaded_at"), F.lit(feed).alias("feed"))
     existing = store.read_or_none("audit")
     if existing is not None:
+        if add:
+            parts = existing.where(F.col("feed") == feed).join(rows.select("file_name"), "file_name", "left_semi")
+            counts = [c for c in AUDIT_COLUMNS if c != "file_name"]
+            rows = rows.unionByName(parts.select(*rows.columns)).groupBy("file_name").agg(
+                *[F.sum(c).cast("bigint").alias(c) for c in counts], F.max("loaded_at").alias("loaded_at"), F.first("feed").alias("feed")
+            ).select(*rows.columns)
         kept = existing.where(F.col("feed") == feed).join(
             rows.select("file_name"), "file_name", "left_anti"
         )
         rows = materialize(kept.select(*rows.columns).unionByName(rows))
-    store.replace_partitions(rows.coalesce(1), "audit", ("feed",))
+    store.replace_partitions(rows.repartition(1), "audit", ("feed",))
 
 
 def validate_and_load(store: Store, landing: DataFrame, check: FeedCheck, loaded_at=None) -> DataFrame:
     """Validate every file of ``landing``, write discard and success partitioned by file
     (a rerun of a file replaces its outputs), append the audit rows and return them."""
+    files = landing.select("src_file").distinct()
     discard = violations(landing, check.rules)
-    store.replace_partitions(discard, f"{check.feed}/discard", ("src_file",), cluster=True)
-    discard = store.read(f"{check.feed}/discard", like=discard)
+    store.replace_partitions(discard, f"{check.feed}/discard", ("src_file",), cluster=True, loaded=files)
+    discard = store.read(f"{check.feed}/discard", like=discard).join(files, "src_file", "left_semi")
     success = survivors(landing, discard, check.key)
-    store.replace_partitions(success, f"{check.feed}/success", ("src_file",), cluster=True)
+    store.replace_partitions(success, f"{check.feed}/success", ("src_file",), cluster=True, loaded=files)
     if check is ACCOUNT:
-        store.replace_partitions(valid_cards(landing), f"{check.feed}/valid_cards", ("src_file",), cluster=True)
-    files = landing.select("src_file").distinct()
-    discard = store.read(f"{check.feed}/discard", like=discard).join(files, "src_file", "left_semi")
+        store.replace_partitions(valid_cards(landing), f"{check.feed}/valid_cards", ("src_file",), cluster=True, loaded=files)
     success = store.read(f"{check.feed}/success", like=landing).join(files, "src_file", "left_semi")
     audit = file_counts(landing, discard, success)
     write_audit(store, audit, check.feed, loaded_at)

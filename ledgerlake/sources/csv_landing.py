@@ -26,7 +26,7 @@ def _normalise(name):
 
 def field_count(line):
     """Number of comma-separated fields, ignoring commas inside double-quoted fields."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 

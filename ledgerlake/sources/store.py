@@ -12,6 +12,7 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -57,33 +58,64 @@ class Store:
         df.write.mode("append").parquet(self.path(name))
 
     def replace_partitions(
-        self, df: DataFrame, name: str, partition_by: tuple[str, ...], cluster: bool = False
+        self, df: DataFrame, name: str, partition_by: tuple[str, ...], cluster: bool = False, loaded: DataFrame | None = None
     ) -> None:
         """Replace exactly the partitions present in ``df``; other partitions stay.
 
-        With ``cluster`` the rows are first range-partitioned by the partition columns, so
-        each task writes a contiguous run of partitions (few files per partition) and a
-        large partition is still split over several tasks."""
+        With ``cluster`` the rows of a partition are first brought together, so that it has few
+        files; adaptive execution splits a large partition over several tasks again.
+        ``loaded`` holds values of the (single) partition column whose stored rows are all
+        replaced: those without rows in ``df`` are cleared."""
+        stale = []
+        if loaded is not None and self.exists(name):
+            column = partition_by[0]
+            stored = self.read(name).select(F.col(column).cast("string").alias(column)).distinct()
+            stale = [r[0] for r in stored.join(loaded.select(column).distinct(), column, "left_semi").join(df.select(column).distinct(), column, "left_anti").collect()]
         if cluster:
-            df = df.repartitionByRange(*partition_by)
+            df = df.hint("rebalance", *[F.col(c) for c in partition_by])
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
-
-    def replace_files(self, df: DataFrame, name: str, files: DataFrame, month: str = "delivery_month") -> None:
-        """Replace the rows of the loaded delivery files, partitioned by ``month`` (a column
-        of ``df``). Partitions are few (one per month) even when a load spans many daily
-        files; a month a load touches is rewritten from its other files' stored rows plus
-        the new rows, so rerunning a file replaces its rows instead of adding to them."""
+        if stale:
+            self.clear_partitions(name, partition_by[0], sorted(stale))
+
+    def replace_files(self, df: DataFrame, name: str, files: DataFrame, month: str = "delivery_month", since=None) -> None:
+        """Replace the rows of the loaded delivery files, partitioned by ``month``.
+
+        ``files`` lists every loaded file (src_file) with its month, also those without rows
+        in ``df``. Partitions are few (one per month) even when a load spans many daily files; a
+        month a load touches is rewritten from its other files' stored rows plus the new
+        rows, so rerunning a file replaces its rows instead of adding to them. With
+        ``since``, the files' rows that arrived before it stay as well."""
+        months = files.select(month).distinct()
         existing = self.read_or_none(name)
         if existing is not None:
-            months = df.select(month).distinct()
-            kept = existing.join(months, month, "left_semi").join(files, "src_file", "left_anti")
+            replaced = files.select("src_file", F.lit(True).alias("_replaced")).distinct()
+            kept = existing.join(months, month, "left_semi").join(replaced, "src_file", "left")
+            stays = F.col("_replaced").isNull() if since is None else F.col("_replaced").isNull() | (F.col("arrived_at") < F.lit(since).cast("timestamp_ntz"))
+            kept = kept.where(stays)
             df = materialize(kept.select(*df.columns).unionByName(df))
-        self.replace_partitions(df, name, (month,), cluster=True)
+        self.replace_partitions(df, name, (month,), cluster=True, loaded=months)
+
+    def append_version(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` as the table's next version and read it back.
+
+        The version before is not touched, so ``df`` may be built from it, and a write that
+        fails leaves it in force."""
+        before = self._version(name)
+        df.write.mode("append").parquet(f"{self.path(name)}/version={before + 1}")
+        return self.read_version(name)
+
+    def read_version(self, name: str) -> DataFrame | None:
+        """The newest version of a table written with :meth:`append_version`; None if there is none."""
+        version = self._version(name)
+        return self.spark.read.parquet(f"{self.path(name)}/version={version}") if version else None
+
+    def _version(self, name: str) -> int:
+        return self.read(name).agg(F.max("version")).first()[0] or 0 if self.exists(name) else 0
 
     def clear_partitions(self, name: str, column: str, values: list[str]) -> None:
         """Remove the rows of the given partitions (e.g. months a correction emptied)."""

@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.plans.fact import Dimensions, FactStore, load_transactions, stage_transactions, transaction_audit, with_account
+from ledgerlake.plans.fact import (
+    Dimensions,
+    FactStore,
+    accepted_rows,
+    latest_versions,
+    load_transactions,
+    stage_transactions,
+    transaction_audit,
+    with_account,
+)
 from ledgerlake.sources.store import Store, materialize
 
 Maintainer = Callable[[Store, Dimensions, set[str]], None]
@@ -28,22 +37,25 @@ def read_file_stream(spark: SparkSession, incoming: str, schema: StructType, fil
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")  # a late file counts however old it is
         .parquet(incoming)
     )
 
 
 def _process_batch(store: Store, dims: Dimensions, maintainers: list[Maintainer]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = f"stream/pending_audit/batch_id={batch_id}"
-        audit = store.read_or_none(pending)
-        if audit is None:
-            staged = stage_transactions(batch, dims)
-            store.replace(transaction_audit(staged, FactStore(store).read()), pending)
-            audit = store.read(pending)
+        # what a batch changes is recorded before the fact is; a batch that is tried again after
+        # a stop finds nothing left to change there, but still brings the derived tables up to date
+        pending, touched = f"stream/pending_audit/batch_id={batch_id}", f"stream/pending_months/batch_id={batch_id}"
         facts = FactStore(store)
-        load_transactions(store, batch, dims, audit=audit, facts=facts)
+        if not store.exists(touched):
+            staged = materialize(stage_transactions(batch, dims))
+            store.replace(transaction_audit(staged, facts.read()), pending)
+            store.replace(facts.touched_months(latest_versions(accepted_rows(staged))), touched)
+        months = {r.txn_month for r in store.read(touched).collect()}
+        load_transactions(store, batch, dims, audit=store.read(pending), facts=facts)
         for maintain in maintainers:
-            maintain(store, dims, facts.last_affected)
+            maintain(store, dims, months)
 
     return handle
 
