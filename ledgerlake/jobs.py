@@ -22,7 +22,7 @@ from ledgerlake.plans import risk as K
 from ledgerlake.plans import validation as V
 from ledgerlake.session import run_folder
 from ledgerlake.sources.feeds import Feeds
-from ledgerlake.sources.store import Store, materialize
+from ledgerlake.sources.store import Store
 
 
 def _store(spark: SparkSession, label: str) -> Store:
@@ -147,11 +147,19 @@ def customer_account_bridge_load(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- fact and star
 
 
-def _fact(spark: SparkSession, root: str):
-    """The fact (checkpointed once) with its dimensions, derived from the landed feeds."""
+def _fact(spark: SparkSession, root: str, stored: bool = False):
+    """The fact with its dimensions, derived from the landed feeds.
+
+    ``stored`` keeps it as parquet first, for reports that read it more than once; each read then
+    takes only the columns and rows it needs."""
     feeds = Feeds(spark, root)
     dims = X.Dimensions.from_feeds(feeds)
-    return materialize(X.transaction_fact(feeds, dims)), dims, feeds
+    fact = X.transaction_fact(feeds, dims)
+    if stored:
+        store = _store(spark, "report-fact")
+        store.replace(fact, "fact")
+        fact = store.read("fact")
+    return fact, dims, feeds
 
 
 def transaction_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +191,7 @@ def account_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
 
 def month_end_balances(spark: SparkSession, root: str) -> DataFrame:
     """Reported balance per account at each month end, carried across quiet months."""
-    fact, dims, _ = _fact(spark, root)
+    fact, dims, _ = _fact(spark, root, stored=True)
     return R.month_end_balances(fact, dims)
 
 
@@ -222,7 +230,7 @@ def top_accounts_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Active accounts idle for more than 180 days."""
-    fact, dims, _ = _fact(spark, root)
+    fact, dims, _ = _fact(spark, root, stored=True)
     return R.dormant_accounts(fact, dims)
 
 
@@ -346,7 +354,7 @@ def cash_threshold_report(spark: SparkSession, root: str) -> DataFrame:
 
 def structuring_suspects(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with repeated cash deposits just under the threshold within a week."""
-    fact, dims, _ = _fact(spark, root)
+    fact, dims, _ = _fact(spark, root, stored=True)
     return K.structuring_suspects(fact, dims)
 
 
@@ -358,26 +366,26 @@ def balance_continuity_breaks(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_transaction_suspects(spark: SparkSession, root: str) -> DataFrame:
     """Likely double postings within two minutes."""
-    fact, dims, _ = _fact(spark, root)
+    fact, dims, _ = _fact(spark, root, stored=True)
     return K.duplicate_transaction_suspects(fact, dims)
 
 
 def transaction_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with more than 20 transactions within an hour."""
-    fact, dims, _ = _fact(spark, root)
+    fact, dims, _ = _fact(spark, root, stored=True)
     return K.transaction_velocity_alerts(fact, dims)
 
 
 def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per transaction, how unusual it is for its account."""
-    fact, dims, _ = _fact(spark, root)
+    fact, dims, _ = _fact(spark, root, stored=True)
     return K.transaction_anomaly_scores(fact, dims)
 
 
 def account_closure_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Closure likelihood per account, learned without the held-out accounts' labels; the
     held-out area under the ROC curve is written to the run's metrics table."""
-    fact, dims, _ = _fact(spark, root)
+    fact, dims, _ = _fact(spark, root, stored=True)
     scores, auc = M.closure_propensity(fact, dims)
     store = _store(spark, "closure-propensity")
     store.replace(spark.createDataFrame([("test_auc", auc)], "metric string, value double"), "metrics")

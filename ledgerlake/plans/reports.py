@@ -1,7 +1,8 @@
 """Reports over the star schema and the dimensions.
 
-Every report aggregates before it joins where it can, so a hot account or branch is
-combined map-side instead of gathering its rows in one task. Balances are snapshots and
+Every report aggregates before it joins where it can: transactions are summed up by their
+bridge link, and only those sums are joined to accounts. A hot account or branch is combined
+map-side instead of gathering its rows in one task. Balances are snapshots and
 are never summed over time.
 """
 
@@ -22,8 +23,8 @@ def _month(col="transaction_date"):
     return F.date_format(col, MONTH)
 
 
-def _sum_or_null(col):
-    return F.sum(col)
+#: The latest transaction with its balance; trans_id decides between equal times.
+_LAST = ("transaction_date", "trans_id", "balance")
 
 
 def monthly_star_report(fact: DataFrame, dims: Dimensions) -> DataFrame:
@@ -46,25 +47,28 @@ def monthly_star_report(fact: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def account_monthly_statement(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = with_account(fact, dims)
-    last = F.struct("transaction_date", "trans_id")
-    return rows.groupBy("account_id", _month().alias("txn_month")).agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum("credit").alias("credit_total"),
-        F.sum("debit").alias("debit_total"),
-        F.max_by("balance", last).alias("closing_balance"),
-        F.max("transaction_date").alias("last_txn_at"),
+    links = fact.groupBy("customer_acc_id", _month().alias("txn_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("credit").alias("credit"), F.sum("debit").alias("debit"), F.max(F.struct(*_LAST)).alias("last")
+    )
+    rows = with_account(links, dims).groupBy("account_id", "txn_month").agg(
+        F.sum("n").alias("txn_count"),
+        F.sum("credit").cast("decimal(29,4)").alias("credit_total"),
+        F.sum("debit").cast("decimal(29,4)").alias("debit_total"),
+        F.max("last").alias("last"),
+    )
+    return rows.select(
+        "account_id", "txn_month", "txn_count", "credit_total", "debit_total",
+        F.col("last.balance").alias("closing_balance"), F.col("last.transaction_date").alias("last_txn_at"),
     )
 
 
 def month_end_balances(fact: DataFrame, dims: Dimensions, until: date = date(2024, 12, 31)) -> DataFrame:
     """Reported balance per account at each month end from its first balance to ``until``,
     carrying the last known value across quiet months."""
-    rows = with_account(fact.where(F.col("balance").isNotNull()), dims)
-    order = F.struct("transaction_date", "trans_id")
-    per_month = rows.groupBy("account_id", F.last_day("transaction_date").alias("month_end")).agg(
-        F.max_by(F.struct("balance", "transaction_date"), order).alias("_last")
+    links = fact.where(F.col("balance").isNotNull()).groupBy("customer_acc_id", F.last_day("transaction_date").alias("month_end")).agg(
+        F.max(F.struct(*_LAST)).alias("_last")
     )
+    per_month = with_account(links, dims).groupBy("account_id", "month_end").agg(F.max("_last").alias("_last"))
     end = F.lit(until)
     firsts = per_month.groupBy("account_id").agg(F.min("month_end").alias("_first"))
     grid = firsts.where(F.col("_first") <= end).select(
@@ -86,11 +90,14 @@ def month_end_balances(fact: DataFrame, dims: Dimensions, until: date = date(202
 
 def account_activity(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Per link account: transaction count, credit and debit totals, last transaction."""
-    return with_account(fact, dims).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum("credit").alias("credit_total"),
-        F.sum("debit").alias("debit_total"),
-        F.max("transaction_date").alias("last_txn_at"),
+    links = fact.groupBy("customer_acc_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("credit").alias("credit"), F.sum("debit").alias("debit"), F.max("transaction_date").alias("last")
+    )
+    return with_account(links, dims).groupBy("account_id").agg(
+        F.sum("n").alias("txn_count"),
+        F.sum("credit").cast("decimal(29,4)").alias("credit_total"),
+        F.sum("debit").cast("decimal(29,4)").alias("debit_total"),
+        F.max("last").alias("last_txn_at"),
     )
 
 
@@ -121,11 +128,13 @@ def customer_360(customers: DataFrame, fact: DataFrame, dims: Dimensions) -> Dat
 
 
 def branch_performance_monthly(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = with_account(fact, dims)
-    return rows.groupBy("branch_id", _month().alias("txn_month")).agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum("credit").alias("credit_total"),
-        F.sum("debit").alias("debit_total"),
+    links = fact.groupBy("customer_acc_id", "branch_id", _month().alias("txn_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("credit").alias("credit"), F.sum("debit").alias("debit")
+    )
+    return with_account(links, dims).groupBy("branch_id", "txn_month").agg(
+        F.sum("n").alias("txn_count"),
+        F.sum("credit").cast("decimal(29,4)").alias("credit_total"),
+        F.sum("debit").cast("decimal(29,4)").alias("debit_total"),
         F.count_distinct("account_id").alias("active_accounts"),
     )
 
@@ -155,9 +164,9 @@ def product_holdings_by_branch(accounts: DataFrame, products: DataFrame) -> Data
 
 
 def top_accounts_monthly(fact: DataFrame, dims: Dimensions, k: int = 10) -> DataFrame:
-    rows = with_account(fact, dims)
     amount = F.coalesce("credit", F.lit(0)) + F.coalesce("debit", F.lit(0))
-    volume = rows.groupBy(_month().alias("txn_month"), "account_id").agg(F.sum(amount).alias("volume"))
+    links = fact.groupBy("customer_acc_id", _month().alias("txn_month")).agg(F.sum(amount).alias("volume"))
+    volume = with_account(links, dims).groupBy("txn_month", "account_id").agg(F.sum("volume").alias("volume"))
     w = Window.partitionBy("txn_month").orderBy(F.col("volume").desc(), F.col("account_id").asc())
     ranked = volume.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("txn_month", F.col("rank").cast("int"), "account_id", F.col("volume").cast("decimal(30,4)"))
@@ -165,7 +174,7 @@ def top_accounts_monthly(fact: DataFrame, dims: Dimensions, k: int = 10) -> Data
 
 def dormant_accounts(fact: DataFrame, dims: Dimensions, idle_days: int = 180) -> DataFrame:
     as_of = fact.agg(F.max(F.to_date("transaction_date")).alias("as_of_day"))
-    last = with_account(fact, dims).groupBy("account_id").agg(F.max("transaction_date").alias("last_txn_at"))
+    last = account_activity(fact, dims).select("account_id", "last_txn_at")
     active = dims.account.where(F.col("status") == "ACTIVE").select("account_id")
     day = as_of.first()["as_of_day"]
     cand = active.join(last, "account_id", "left")
