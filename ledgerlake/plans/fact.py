@@ -19,7 +19,6 @@ from ledgerlake.functions.dates import file_date, parse_datetime
 from ledgerlake.functions.numbers import money_unreadable, to_money
 from ledgerlake.functions.text import is_blank, norm_key, rkey
 from ledgerlake.operators.dedup import latest_by
-from ledgerlake.operators.keys import dense_ids
 from ledgerlake.plans import dimensions as D
 from ledgerlake.plans.validation import write_audit
 from ledgerlake.sources.feeds import Feeds
@@ -169,6 +168,12 @@ def transaction_fact(feeds: Feeds, dims: Dimensions | None = None) -> DataFrame:
 # ---------------------------------------------------------------- stored fact
 
 
+def _with_new_ids(rows: DataFrame, start_after: int = 0) -> DataFrame:
+    """Number rows uniquely by partition and place. They must be checkpointed, so that a task that is
+    tried again sees the same rows in the same places."""
+    return rows.withColumn("fact_id", F.monotonically_increasing_id() + F.lit(start_after + 1).cast("bigint"))
+
+
 class FactStore:
     """The fact table in a store, partitioned by ``txn_month``."""
 
@@ -193,15 +198,14 @@ class FactStore:
         """Merge latest versions into the fact.
 
         A staged version replaces the stored one only when it arrived later, so replays are
-        no-ops. New trans_ids get ids after the current maximum in trans_id order; existing
-        ids never change. Only touched months are rewritten, and a month left without rows
+        no-ops. New trans_ids get unique ids above the current maximum, given where the rows
+        lie, without sorting them; existing ids never change. Only touched months are rewritten, and a month left without rows
         is cleared. Returns the months that were rewritten.
         """
         existing = self.read()
         if existing is None:
-            fresh = dense_ids(winners, ["trans_id"], "fact_id")
-            self.store.replace_partitions(fresh, self.TABLE, ("txn_month",), cluster=True)
-            return {r.txn_month for r in fresh.select("txn_month").distinct().collect()}
+            self.store.replace_partitions(_with_new_ids(materialize(winners)), self.TABLE, ("txn_month",), cluster=True)
+            return {r.txn_month for r in self.read().select("txn_month").distinct().collect()}
         old = existing.select(
             "trans_id",
             F.col("fact_id").alias("_old_id"),
@@ -214,9 +218,7 @@ class FactStore:
         )
         current_max = existing.agg(F.max("fact_id")).first()[0] or 0
         known = changed.where(F.col("_old_id").isNotNull()).withColumn("fact_id", F.col("_old_id"))
-        unseen = dense_ids(
-            changed.where(F.col("_old_id").isNull()), ["trans_id"], "fact_id", start_after=int(current_max)
-        )
+        unseen = _with_new_ids(changed.where(F.col("_old_id").isNull()), int(current_max))
         updates = known.unionByName(unseen).drop("_old_id", "_old_arrival")
         months = updates.select(F.col("txn_month").alias("m")).union(
             updates.where(F.col("_old_month").isNotNull()).select(F.col("_old_month").alias("m"))
