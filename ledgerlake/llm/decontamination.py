@@ -66,26 +66,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """
     items = benchmark.select(F.col(f"`{item_id}`").alias("item_id"), _words(F.col(f"`{item}`")).alias("words")).where(F.size("words") >= SHINGLE).dropDuplicates()
     items = items.withColumn("size", F.size("words"))
-    known = items.select("size", F.posexplode(_shingles(F.col("words"))).alias("place", "shingle")).distinct()
+    # explode_outer: for an inner explode Spark infers a filter, and would push the words' expression into the loop over them
+    known = items.select("size", F.posexplode_outer(_shingles(F.col("words"))).alias("place", "shingle")).where("shingle is not null").distinct()
     if known.count() <= BROADCAST_SHINGLES:
         known = F.broadcast(known)
 
     rows = docs.select(row_key(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).alias("key"), F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     spread = rows.select("key", _words(F.col("text")).alias("words")).select("key", _shingles(F.col("words")).alias("shingles"))
-    hits = spread.select("key", F.posexplode("shingles").alias("at", "shingle")).join(known, "shingle")
+    hits = spread.select("key", F.posexplode_outer("shingles").alias("at", "shingle")).join(known, "shingle")
     windows = hits.select("key", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("first_word"), "size").distinct()
     windows = windows.groupBy("key").agg(F.collect_list(F.struct("first_word", "size")).alias("windows"))
 
     cut = rows.join(windows, "key").dropDuplicates(["key"]).select("key", "doc_id", "windows", _words(F.col("text")).alias("words"))
     cut = cut.select("key", "doc_id", F.transform("windows", lambda w: F.struct(
         w["first_word"].alias("first_word"), w["size"].alias("size"), F.slice(F.col("words"), w["first_word"] + 1, w["size"]).alias("words"))).alias("cut"), F.size("words"))
-    cut = cut.select("key", "doc_id", F.explode("cut").alias("window")).select("key", "doc_id", "window.*").where(F.size("words") >= SHINGLE)
+    cut = cut.select("key", "doc_id", F.explode_outer("cut").alias("window")).select("key", "doc_id", "window.*").where(F.size("words") >= SHINGLE)
     cut = cut.withColumn("blocks", _blocks(F.col("words"))).withColumn("parts", _weighted(F.col("words"))).drop("words")
 
     index = items.withColumn("item_blocks", _blocks(F.col("words"))).withColumn("item_parts", _weighted(F.col("words"))).drop("words")
-    near = index.select("item_id", "size", "item_blocks", "item_parts", F.posexplode("item_blocks").alias("block", "value"))
-    near = near.withColumn("value", F.explode(F.transform(_near_blocks(), lambda t: F.col("value").bitwiseXOR(t))))
-    pairs = cut.select("*", F.posexplode("blocks").alias("block", "value")).join(near, ["size", "block", "value"])
+    near = index.select("item_id", "size", "item_blocks", "item_parts", F.posexplode_outer("item_blocks").alias("block", "value"))
+    near = near.withColumn("value", F.explode_outer(F.transform(_near_blocks(), lambda t: F.col("value").bitwiseXOR(t))))
+    pairs = cut.select("*", F.posexplode_outer("blocks").alias("block", "value")).join(near, ["size", "block", "value"])
     apart = F.aggregate(F.zip_with("blocks", "item_blocks", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda t, n: t + n)
     pairs = pairs.where(apart <= RADIUS)
 

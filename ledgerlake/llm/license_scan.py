@@ -145,7 +145,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     )
     keywords = sorted({r[3] for r in signature_rules()} | {p for p, _ in BASE_PHRASES})
     present = F.filter(F.array(*[F.lit(k) for k in keywords]), lambda k: F.contains(F.col("line"), F.concat(F.lit(" "), k)))
-    tried = gated.withColumn("keywords", present).select("key", "line", F.explode("keywords").alias("keyword")).join(F.broadcast(rules), "keyword")
+    tried = gated.withColumn("keywords", present).select("key", "line", F.explode_outer("keywords").alias("keyword")).join(F.broadcast(rules), "keyword")
     hits = tried.where(F.expr("line rlike pattern")).select(
         "key", "rule", "priority", "confidence", "label", "base", matches(F.col("line"), F.col("pattern"), _spaces).alias("found"))
     keys = ["key", "rule", "priority", "confidence", "label", "base"]

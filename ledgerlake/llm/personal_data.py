@@ -85,7 +85,7 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             found = F.when(opened & body.rlike(pattern), matches(body, F.lit(pattern), context=24))
             searches.append(F.struct(F.lit(kind).alias("kind"), F.lit(base).alias("base"), found.alias("found")))
     tried = rows.where(body.rlike(r"[0-9@]|[(\[]at[)\]]")).select("key", F.array(*searches).alias("searches"))
-    tried = tried.select("key", F.explode("searches").alias("search")).select("key", "search.*").where("found is not null")
+    tried = tried.select("key", F.explode_outer("searches").alias("search")).select("key", "search.*").where("found is not null")
     spots = placed(tried.dropDuplicates(["key", "kind", "base"]), ["key", "kind", "base"])
     return spots.where(~F.col("base") | _confirmed(F.col("kind"), F.col("match")))
 

@@ -96,7 +96,8 @@ def frequent_lines(
     texts = docs.select(F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("host"), F.xxhash64(body).alias("copy"), body.alias("text"))
     sizes = texts.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD_CHARACTER)), line_key))
-    found = texts.select("host", "copy", F.explode(lines).alias("line")).distinct()
+    # explode_outer: Spark would work the lines out twice to leave out texts without any
+    found = texts.select("host", "copy", F.explode_outer(lines).alias("line")).where("line is not null").distinct()
     found = found.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > min_documents)
     return found.join(sizes, "host").where(F.col("documents") > max_share * F.col("texts")).select("host", "line", "documents")
 
@@ -112,7 +113,7 @@ def line_losses(docs: DataFrame, frequent: DataFrame, doc_id: str = "doc_id", ho
     rows = docs.select(
         _document_key(doc_id, host, text).alias("key"), F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("host"),
         F.length(without_spaces(body)).alias("size"), F.split(body, "\n").alias("lines"),
-    ).select("key", "host", "size", F.posexplode("lines").alias("place", "words"))
+    ).select("key", "host", "size", F.posexplode_outer("lines").alias("place", "words"))
     rows = rows.where(F.col("words").rlike(WORD_CHARACTER)).select(
         "key", "host", "size", "place", line_key(F.col("words")).alias("line"), F.length(without_spaces(F.col("words"))).alias("chars"))
     # repeated rows have equal keys and places

@@ -30,7 +30,8 @@ def placed(found: DataFrame, keys: list[str], size: Callable[[Column], Column] =
     found: the keys and ``found`` (from :func:`matches`). The keys, together, name one search of
     one text; they may hold nulls.
     """
-    rows = found.select(*keys, F.posexplode("found").alias("nth", "hit")).select(*keys, "nth", "hit.*")
+    # an inner explode would have Spark work out the matches twice, once to see whether there are any
+    rows = found.select(*keys, F.posexplode_outer("found").alias("nth", "hit")).where("hit is not null").select(*keys, "nth", "hit.*")
     rows = rows.withColumn("size", size(F.col("match")))
     before = W.partitionBy(*keys).orderBy("nth").rowsBetween(W.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.col("size")).over(before)
