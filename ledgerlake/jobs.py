@@ -44,6 +44,13 @@ def branch_feed_validation(spark: SparkSession, root: str) -> DataFrame:
     return V.validate_and_load(_store(spark, "branch-validation"), feeds.branch_feed, V.BRANCH)
 
 
+def branch_feed_validation_numeric_branch_code(spark: SparkSession, root: str) -> DataFrame:
+    """Validate each branch file by its branch codes instead of its bank codes, which are
+    letters in most files; audit per file."""
+    feeds = Feeds(spark, root)
+    return V.validate_and_load(_store(spark, "branch-code-validation"), feeds.branch_feed, V.BRANCH_CODE)
+
+
 def account_feed_validation(spark: SparkSession, root: str) -> DataFrame:
     """Validate each account file with the four account rules; audit per file."""
     feeds = Feeds(spark, root)
@@ -195,6 +202,18 @@ def month_end_balances(spark: SparkSession, root: str) -> DataFrame:
     return R.month_end_balances(fact, dims)
 
 
+def average_daily_balance_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Average, lowest and overdrawn daily balances per account and month."""
+    fact, dims, _ = _fact(spark, root)
+    return R.average_daily_balance_monthly(fact, dims)
+
+
+def customer_activity_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly transactions by the customer's state and marital status at the time."""
+    fact, dims, feeds = _fact(spark, root)
+    return R.customer_activity_as_of(X.star(fact, dims), D.customer_history(feeds.customer_feed))
+
+
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     """Per client: accounts, joint accounts and transaction activity."""
     fact, dims, feeds = _fact(spark, root)

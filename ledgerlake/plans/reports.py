@@ -88,6 +88,46 @@ def month_end_balances(fact: DataFrame, dims: Dimensions, until: date = date(202
     )
 
 
+def average_daily_balance_monthly(fact: DataFrame, dims: Dimensions, until: date = date(2024, 12, 31)) -> DataFrame:
+    """Daily closing balances per account and month, from the account's first balance to ``until``.
+
+    Quiet days repeat the balance before them. They are not written out: each reported balance
+    counts for the days up to the next one, month by month."""
+    day = F.to_date("transaction_date")
+    links = fact.where(F.col("balance").isNotNull() & (day <= F.lit(until))).groupBy("customer_acc_id", day.alias("day")).agg(F.max(F.struct(*_LAST)).alias("last"))
+    days = with_account(links, dims).groupBy("account_id", "day").agg(F.max("last").alias("last"))
+    following = F.lead("day").over(Window.partitionBy("account_id").orderBy("day"))
+    spans = days.select("account_id", "day", F.col("last.balance").alias("balance"), F.coalesce(following, F.date_add(F.lit(until), 1)).alias("end"))
+    months = F.sequence(F.trunc("day", "month"), F.trunc(F.date_sub("end", 1), "month"), F.expr("INTERVAL 1 MONTH"))
+    parts = spans.withColumn("month", F.explode(months))
+    n = F.datediff(F.least("end", F.add_months("month", 1)), F.greatest("day", "month"))
+    return parts.withColumn("n", n).groupBy("account_id", F.date_format("month", MONTH).alias("balance_month")).agg(
+        F.sum("n").cast("int").alias("days"),
+        (F.sum(F.col("balance") * F.col("n")).cast("double") / F.sum("n")).alias("average_balance"),
+        F.min("balance").alias("lowest_balance"),
+        F.sum(F.when(F.col("balance") < 0, F.col("n")).otherwise(0)).cast("int").alias("days_overdrawn"),
+    )
+
+
+def customer_activity_as_of(star: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly transactions by the state and marital status that the customer had on their day.
+
+    Rows are summed up by customer and day before they meet the customer's versions; days before
+    the first version take that one."""
+    days = star.groupBy(F.rtrim("customer_id").alias("customer_id"), F.to_date("transaction_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("credit").alias("credit"), F.sum("debit").alias("debit")
+    )
+    known = history.select("client_id", "version", "valid_from", "valid_to", *[F.nullif(F.upper(F.trim(c)), F.lit("")).alias(c) for c in ("state", "marital_status")])
+    valid = ((F.col("version") == 1) | (F.col("valid_from") <= F.col("day"))) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("day")))
+    rows = days.join(known, (F.col("customer_id") == F.col("client_id")) & valid, "left")
+    return rows.groupBy(F.date_format("day", MONTH).alias("txn_month"), "state", "marital_status").agg(
+        F.sum("n").alias("txn_count"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("credit").cast("decimal(29,4)").alias("credit_total"),
+        F.sum("debit").cast("decimal(29,4)").alias("debit_total"),
+    )
+
+
 def account_activity(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Per link account: transaction count, credit and debit totals, last transaction."""
     links = fact.groupBy("customer_acc_id").agg(

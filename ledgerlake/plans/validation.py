@@ -79,6 +79,15 @@ BRANCH = FeedCheck(
     ),
 )
 
+BRANCH_CODE = FeedCheck(
+    "branch_code",
+    "branch_id",
+    (
+        Rule("INVALID BRANCH CODE", lambda: ~is_numeric("branch_code")),
+        Rule("INVALID DATE TYPE", lambda: ~is_date("branch_open_date")),
+    ),
+)
+
 
 def _account_not_in_cards(landing: DataFrame) -> DataFrame:
     """Rows whose account number equals no card number of the same file; fires for no row of
