@@ -14,6 +14,7 @@ from ledgerlake.llm.decontamination import drop_contaminated
 from ledgerlake.llm.jaccard_join import drop_near_duplicates
 from ledgerlake.llm.line_chunks import remove_repeated_chunks
 from ledgerlake.llm.quality_rules import apply_line_frequency, base_failed, text_statistics
+from ledgerlake.llm.steps import stored
 from ledgerlake.llm.unigram_pieces import encode_documents, vocabulary_file
 from ledgerlake.session import run_folder
 
@@ -26,6 +27,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop short, repetitive and depleted documents, and the lines that many documents of a host share."""
     rows = text_statistics(docs.select(F.struct("*").alias("row"), "text")).where(~base_failed()).select("row.*")
+    rows = stored(rows, run_folder(spark, "worded-documents"))  # the line rule reads them several times
     return _with_length(apply_line_frequency(rows))
 
 
