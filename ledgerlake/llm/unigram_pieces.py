@@ -23,7 +23,7 @@ _SPACE = b"\xff"
 #: How much worse than the worst piece an unknown character is.
 _UNKNOWN_PENALTY = 10.0
 #: Bytes of text encoded together.
-GROUP = 4 << 20
+GROUP = 1 << 20
 
 
 @dataclass
@@ -120,16 +120,16 @@ def load_pieces(model_file: str, log_scores: bool = True) -> Pieces:
 
 def _best_paths(words: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the best pieces of all words in a row, and how many each word has."""
-    sizes = np.array([len(w) for w in words], np.int64)
-    starts = np.cumsum(sizes) - sizes
+    sizes = np.array([len(w) for w in words], np.int32)
+    starts = np.cumsum(sizes, dtype=np.int32) - sizes
     data = np.frombuffer(b"".join(words), np.uint8).astype(np.int32)
     word_end = np.repeat(starts + sizes, sizes)
     lead = (data & 0xC0) != 0x80  # first bytes of characters
-    at = np.flatnonzero(lead)
-    width = np.diff(at, append=len(data))
+    at = np.flatnonzero(lead).astype(np.int32)
+    width = np.diff(at, append=np.int32(len(data)))
     begins, lengths, ids = [], [], []
     single = np.zeros(len(data), bool)
-    wide = np.zeros(len(data), np.int64)
+    wide = np.zeros(len(data), np.int32)
     wide[at] = width
     start, slot, depth = at, np.zeros(len(at), np.int32), 0
     while len(start):
@@ -140,7 +140,7 @@ def _best_paths(words: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndar
         start, slot, depth = start[known], child[known], depth + 1
         ends = pieces.piece[slot] >= 0
         begins.append(start[ends])
-        lengths.append(np.full(int(ends.sum()), depth))
+        lengths.append(np.full(int(ends.sum()), depth, np.int32))
         ids.append(pieces.piece[slot[ends]])
         single[start[ends & (wide[start] == depth)]] = True
     lone = at[~single[at]]
@@ -150,13 +150,13 @@ def _best_paths(words: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndar
     gain = np.where(piece < 0, pieces.unknown_score, pieces.score[piece])
 
     # positions of a word take one more place than its bytes
-    word = np.repeat(np.arange(len(words)), sizes)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
     place = begin - starts[word[begin]]
     order = np.argsort(place, kind="stable")
     source, target, piece, gain = (begin + word[begin])[order], (begin + word[begin] + length)[order], piece[order], gain[order]
     best = np.full(len(data) + len(words), -np.inf)
-    origin, taken = np.zeros(len(best), np.int64), np.zeros(len(best), np.int32)
-    first = starts + np.arange(len(words))
+    origin, taken = np.zeros(len(best), np.int32), np.zeros(len(best), np.int32)
+    first = starts + np.arange(len(words), dtype=np.int32)
     best[first] = 0
     cuts = np.flatnonzero(np.diff(place[order], prepend=-1, append=-1)) if len(order) else ()
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):

@@ -7,7 +7,7 @@ import pytest
 from ledgerlake.llm import words
 
 
-@pytest.mark.parametrize("piece", [40, 1 << 21])
+@pytest.mark.parametrize("piece", [40, 1 << 20])
 def test_word_hashes_match_a_regular_expression(monkeypatch, piece):
     monkeypatch.setattr(words, "PIECE", piece)
     rng = random.Random(1)
