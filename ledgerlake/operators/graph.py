@@ -17,10 +17,12 @@ from ledgerlake.sources.store import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of edges (a, b); component is its smallest connected node.
 
-    Directions, repeated edges and loops make no difference; edges with a NULL end are ignored.
+    Directions, repeated edges and loops make no difference; an edge with a NULL end only names
+    its other node.
     """
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
-    links = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null").distinct())
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = links.where("a <> b")
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
