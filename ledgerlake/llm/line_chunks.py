@@ -36,7 +36,9 @@ def with_chunks(rows: DataFrame, text: str, chunks: str) -> DataFrame:
     marked = F.zip_with(lines, before, lambda line, last: F.when(F.length(line) >= LONG_LINE, F.concat(F.lit(_CHUNK), line, F.lit(_CHUNK)))
                         .when(F.pmod(F.xxhash64(last, line), F.lit(LINES_PER_CHUNK)) == 0, F.concat(line, F.lit(_CHUNK))).otherwise(line))
     whole = F.contains(body, F.lit(_LINE)) | F.contains(body, F.lit(_CHUNK))
-    return rows.withColumn(chunks, F.when(whole, F.array(body)).otherwise(F.split(F.array_join(marked, ""), _CHUNK))).drop(lines)
+    # two marks meet between long lines
+    cut = F.filter(F.split(F.array_join(marked, ""), _CHUNK), lambda x: x != "")
+    return rows.withColumn(chunks, F.when(whole, F.array(body)).otherwise(cut)).drop(lines)
 
 
 def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -46,16 +48,18 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     documents only. Of a chunk that repeats within the document that keeps it, the first stays.
     """
     rows = docs.select(row_key(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).alias("key"), F.col(f"`{text}`").alias("text"))
-    chunks = with_chunks(rows, "text", "chunks").select("key", F.posexplode_outer("chunks").alias("place", "chunk")).where(F.col("chunk").rlike(WORD_CHARACTER))
+    # nth counts the chunks with words only, so that blank lines do not part a passage
+    worded = F.filter(F.transform("chunks", lambda x, i: F.struct(i.alias("place"), x.alias("chunk"))), lambda x: x["chunk"].rlike(WORD_CHARACTER))
+    chunks = with_chunks(rows, "text", "chunks").select("key", F.posexplode_outer(worded).alias("nth", "part")).where("part is not null").select("key", "nth", "part.*")
     # the last bits of the key make room for the place, so that one number orders all chunks
     spot = F.col("key").bitwiseAND(F.lit(-(1 << 24))) + F.least("place", F.lit((1 << 24) - 1))
-    texts = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(spot).alias("keeper"))
+    texts = chunks.groupBy("chunk").agg(F.min(spot).alias("keeper"), F.max(spot).alias("last"))
     # were two different chunks to share a hash, neither would count as repeated
-    repeated = texts.groupBy(F.xxhash64("chunk").alias("hash")).agg(F.max("n").alias("n"), F.min("keeper").alias("keeper"), F.count("*").alias("texts"))
-    repeated = repeated.where("n > 1 and texts = 1").select("hash", "keeper")
-    found = chunks.select("key", "place", F.xxhash64("chunk").alias("hash"), F.length("chunk").alias("chars")).join(repeated, "hash")
-    found = found.select("key", "place", "chars", (spot != F.col("keeper")).alias("extra")).dropDuplicates(["key", "place"])  # rows repeated in the table
-    run = F.col("place") - F.row_number().over(W.partitionBy("key").orderBy("place"))
+    repeated = texts.groupBy(F.xxhash64("chunk").alias("hash")).agg(F.min("keeper").alias("keeper"), F.max("last").alias("last"), F.count("*").alias("texts"))
+    repeated = repeated.where("keeper < last and texts = 1").select("hash", "keeper")
+    found = chunks.select("key", "nth", "place", F.xxhash64("chunk").alias("hash"), F.length("chunk").alias("chars")).join(repeated, "hash")
+    found = found.select("key", "nth", "place", "chars", (spot != F.col("keeper")).alias("extra")).dropDuplicates(["key", "place"])  # rows repeated in the table
+    run = F.col("nth") - F.row_number().over(W.partitionBy("key").orderBy("nth"))
     runs = found.withColumn("run", run).groupBy("key", "run").agg(F.sum("chars").alias("chars"), F.collect_list(F.when(F.col("extra"), F.col("place"))).alias("places"))
     return runs.where((F.col("chars") >= MIN_CHARS) & (F.size("places") > 0)).groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
 

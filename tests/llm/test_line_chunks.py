@@ -43,5 +43,19 @@ def test_shared_passages_stay_once(spark):
     assert left < 0.4 * 60 * 9
 
 
+def test_passages_of_ordinary_sentences_go_whole(spark):
+    rng = random.Random(3)
+    sentence = lambda: "".join(rng.choices("abcdefgh ", k=rng.randint(60, 110))) + "x. "
+    together, parted = [sentence() for _ in range(6)], [sentence() for _ in range(6)]
+    own = [(sentence(), sentence()) for _ in range(8)]
+    texts = [a + ("".join(together) if i % 2 else "\n\n".join(parted) + "\n") + b for i, (a, b) in enumerate(own)]
+    docs = spark.createDataFrame([*enumerate(texts), (8, "".join(together))], "doc_id long, text string")
+    result = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
+    for sentences_ in (together, parted):
+        assert all(sum(s in t for t in result.values()) == 1 for s in sentences_)
+    for i, (a, b) in enumerate(own):
+        assert result[i].startswith(a) and result[i].endswith(b)
+
+
 def test_empty_table(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
