@@ -7,7 +7,7 @@ chunk by itself; so the same passage is cut alike wherever it stands, whatever w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -22,23 +22,41 @@ LONG_LINE = 60
 #: Characters that repeated chunks, side by side, must have to be removed (some twenty words).
 #: Shorter runs are headings and notices.
 MIN_CHARS = 120
-#: Stand between lines and between chunks of a joined text. Texts that hold them are one chunk.
-_LINE, _CHUNK = "\x01", "\x02"
+#: Where a line ends: at a line break, after a sentence and its closing quotes or brackets, and after
+#: the sentence signs of other scripts, which need no space behind them.
+LINE_END = (
+    r"\n|[.!?\u2026]['\")\]\u00BB\u2019\u201D]*+\x20"
+    r"|[\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0964\u0965\u104A\u104B\u1362\u1367\u1368\u166E\u17D4\u17D5\u1803\u1809"
+    r"\u203C\u203D\u2047-\u2049\u3002\uFE52\uFE56\uFE57\uFF01\uFF0E\uFF1F\uFF61]++['\")\]\u00BB\u2019\u201D\u300D\u300F\uFF09\uFF63]*+\x20?"
+)
+#: Stand between lines and between chunks of a joined text; the third escapes all three in texts that hold them.
+_LINE, _CHUNK, _ESCAPE = "\x01", "\x02", "\x03"
+_ESCAPED = ((_ESCAPE, _ESCAPE + "c"), (_LINE, _ESCAPE + "a"), (_CHUNK, _ESCAPE + "b"))
 
 
 def with_chunks(rows: DataFrame, text: str, chunks: str) -> DataFrame:
     """rows with the text cut into an array of chunks, which join to the same text again."""
     lines, body = fresh(rows, "chunk_lines"), F.col(f"`{text}`")
-    parted = F.replace(F.replace(body, F.lit(". "), F.lit(". " + _LINE)), F.lit("\n"), F.lit("\n" + _LINE))
+    plain = body
+    for mark, escaped in _ESCAPED:
+        plain = F.replace(plain, F.lit(mark), F.lit(escaped))
+    parted = F.regexp_replace(plain, LINE_END, "$0" + _LINE)
     # the lines are used twice below, so that Spark works them out once for a text
     rows = rows.withColumn(lines, F.split(parted, _LINE))
     before = F.concat(F.array(F.lit("")), F.col(lines))
     marked = F.zip_with(lines, before, lambda line, last: F.when(F.length(line) >= LONG_LINE, F.concat(F.lit(_CHUNK), line, F.lit(_CHUNK)))
                         .when(F.pmod(F.xxhash64(last, line), F.lit(LINES_PER_CHUNK)) == 0, F.concat(line, F.lit(_CHUNK))).otherwise(line))
-    whole = F.contains(body, F.lit(_LINE)) | F.contains(body, F.lit(_CHUNK))
     # two marks meet between long lines
     cut = F.filter(F.split(F.array_join(marked, ""), _CHUNK), lambda x: x != "")
-    return rows.withColumn(chunks, F.when(whole, F.array(body)).otherwise(cut)).drop(lines)
+    holds_marks = F.contains(body, F.lit(_ESCAPE)) | F.contains(body, F.lit(_LINE)) | F.contains(body, F.lit(_CHUNK))
+    rows = rows.withColumn(chunks, cut).drop(lines)
+    return rows.withColumn(chunks, F.when(holds_marks, F.transform(chunks, _unescaped)).otherwise(F.col(chunks)))
+
+
+def _unescaped(chunk: Column) -> Column:
+    for mark, escaped in reversed(_ESCAPED):
+        chunk = F.replace(chunk, F.lit(escaped), F.lit(mark))
+    return chunk
 
 
 def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.line_chunks import remove_repeated_chunks, with_chunks
@@ -11,7 +12,7 @@ def sentences(rng, n):
 
 def test_chunks_join_to_the_text_again(spark):
     rng = random.Random(1)
-    texts = [None, "", "\n", ". . .", "a\x01b. c", "x\x02", "one line"] + [sentences(rng, 6).replace(". ", ".\n", 2) for _ in range(50)]
+    texts = [None, "", "\n", ". . .", "a\x01b. c", "x\x02", "\x03a\x03\x01. \x02\x03b\x03c\n\x03", "one line"] + [sentences(rng, 6).replace(". ", ".\n", 2) for _ in range(50)]
     rows = with_chunks(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "chunks")
     for r in rows.select("text", F.array_join("chunks", "").alias("joined"), F.size("chunks").alias("n")).collect():
         assert r.joined == r.text
@@ -57,5 +58,18 @@ def test_passages_of_ordinary_sentences_go_whole(spark):
         assert result[i].startswith(a) and result[i].endswith(b)
 
 
+@pytest.mark.parametrize("end", ["? ", "! ", '." ', "\u3002", "\u0964 ", "\u061f "])
+def test_every_sentence_end_cuts(spark, end):
+    rng = random.Random(5)
+    sentence = lambda: "".join(rng.choices("abcdefgh ", k=80)) + "x" + end
+    passage = [sentence() for _ in range(4)]
+    # control characters, made up for the test, stand in some of the texts
+    own = [(sentence() + mark + sentence(), sentence() + mark) for mark in ("", "\x01", "\x02", "\x03", "\x03a")]
+    docs = spark.createDataFrame([(i, a + "".join(passage) + b) for i, (a, b) in enumerate(own)], "doc_id long, text string")
+    result = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
+    assert sorted(result[i] == a + b for i, (a, b) in enumerate(own)) == [False, True, True, True, True]
+    assert sum("".join(passage) in t for t in result.values()) == 1
+
+
 def test_empty_table(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
