@@ -24,12 +24,10 @@ BASE_PHRASES = (
     ("cc by nc", "cc-by-nc"),
 )
 
-#: A text without any of these holds no notice that a rule knows.
-GATE = r" (?:licen[sc]\w*|copyright\w*|spdx|cc|all rights reserved|public domain) "
-
-#: label, the keyword phrase that opens the gate for its rules, and a pattern of the license's name
+#: label, a keyword phrase that every match of the pattern holds, and a pattern of the license's name
 LICENSES = (
-    ("agpl-3", "affero", r"(?:gnu )?(?:affero general public license|agpl)(?: (?:version|v) ?3| v3| 3)(?: 0)?"),
+    ("agpl-3", "affero", r"(?:gnu )?affero general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
+    ("agpl-3", "agpl", r"(?:gnu )?agpl(?: version| v)? ?v?3(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e"),
     ("gpl-3", "general public", r"(?:gnu )?general public licen[sc]e(?: gpl)?(?: as published by the free software foundation either)?(?: version| v)? ?3(?: 0)?"),
     ("gpl-2", "general public", r"(?:gnu )?general public licen[sc]e(?: gpl)?(?: as published by the free software foundation either)?(?: version| v)? ?2(?: 0)?"),
@@ -39,32 +37,38 @@ LICENSES = (
     ("lgpl-3", "lesser general", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
     ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?2 1"),
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[sc]e"),
+    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?v?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?2 1"),
     ("apache-2", "apache", r"apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e(?: version| v)? ?1 1"),
     ("apache", "apache", r"apache(?: software)? licen[sc]e"),
     ("mit", "mit licen", r"mit licen[sc]e"),
     ("mit-0", "mit no attribution", r"mit no attribution(?: licen[sc]e)?"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)(?: licen[sc]e)?"),
+    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[sc]e)?"),
+    ("bsd-2-clause", "freebsd licen", r"freebsd licen[sc]e"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)?"),
     ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
-    ("mpl-2", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?1 1"),
-    ("mpl", "mozilla", r"mozilla public licen[sc]e"),
-    ("epl-2", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    ("epl-1", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?"),
+    ("mpl-2", "mozilla public", r"mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("mpl-1.1", "mozilla public", r"mozilla public licen[sc]e(?: version| v)? ?1 1"),
+    ("mpl-2", "mpl", r"mpl ?v?2(?: 0)?"),
+    ("mpl", "mozilla public", r"mozilla public licen[sc]e"),
+    ("epl-2", "eclipse public", r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("epl-1", "eclipse public", r"eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?"),
+    ("epl-2", "epl", r"epl ?v?2(?: 0)?"),
+    ("epl-1", "epl", r"epl ?v?1(?: 0)?"),
     ("cddl", "common development", r"common development and distribution licen[sc]e"),
     ("eupl", "european union public", r"european union public licen[sc]e"),
     ("isc", "isc licen", r"isc licen[sc]e"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
     ("boost", "boost software", r"boost software licen[sc]e(?: version)?(?: 1 0)?"),
-    ("artistic-2", "artistic", r"artistic licen[sc]e(?: version)? ?2(?: 0)?"),
-    ("artistic", "artistic", r"artistic licen[sc]e"),
+    ("artistic-2", "artistic licen", r"artistic licen[sc]e(?: version)? ?2(?: 0)?"),
+    ("artistic", "artistic licen", r"artistic licen[sc]e"),
     ("psf", "python software", r"python software foundation licen[sc]e"),
     ("php", "php licen", r"php licen[sc]e(?: version)?(?: 3 01)?"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("wtfpl", "what the", r"do what the \w+ you want to public licen[sc]e"),
+    ("wtfpl", "you want to public", r"do what the \w+ you want to public licen[sc]e"),
     ("ofl", "open font", r"(?:sil )?open font licen[sc]e(?: version)?(?: 1 1)?"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e"),
     ("odbl", "open database", r"open database licen[sc]e"),
@@ -88,6 +92,17 @@ LICENSES = (
     ("cc-by", "creative commons", r"creative commons attribution"),
 )
 
+#: label and identifier, as words, of licenses whose SPDX identifier is not one of the names above
+SPDX_IDENTIFIERS = (
+    ("mit", "mit"), ("mit-0", "mit 0"), ("isc", "isc"), ("zlib", "zlib"), ("0bsd", "0bsd"), ("apache-1.1", "apache 1 1"), ("apache", "apache 1 0"),
+    ("gpl-3", "gpl 3 0(?: only| or later)"), ("gpl-2", "gpl 2 0(?: only| or later)"), ("gpl", "gpl 1 0(?: only| or later)?"),
+    ("lgpl-3", "lgpl 3 0(?: only| or later)"), ("lgpl-2.1", "lgpl 2 1(?: only| or later)"), ("lgpl", "lgpl 2 0(?: only| or later)?"),
+    ("agpl-3", "agpl 3 0(?: only| or later)"), ("agpl", "agpl 1 0(?: only| or later)?"), ("mpl-1.1", "mpl 1 1"), ("mpl", "mpl 1 0"),
+    ("cddl", "cddl 1 [01]"), ("eupl", "eupl 1 [0-2]"), ("boost", "bsl 1 0"), ("bsl", "busl 1 1"), ("artistic-2", "artistic 2 0"), ("artistic", "artistic 1 0"),
+    ("psf", "(?:psf|python) 2 0"), ("php", "php 3 01?"), ("postgresql", "postgresql"), ("wtfpl", "wtfpl"), ("ofl", "ofl 1 [01]"),
+    ("gfdl", "gfdl 1 [1-3](?: only| or later)?"), ("odbl", "odbl 1 0"), ("ms-pl", "ms pl"), ("ms-rl", "ms rl"), ("sspl", "sspl 1 0"),
+)
+
 #: priority (1 is strongest), confidence, and the words a notice puts round a license's name
 FORMS = (
     (1, 1.0, "spdx license identifier {}"),
@@ -108,9 +123,16 @@ OTHER_RULES = (
 def signature_rules() -> list[tuple[int, float, str, str, str]]:
     """priority, confidence, label, keyword and pattern of every rule; a pattern also takes the space before its first word."""
     named = [(p, c, label, word, f" (?:{form.format(name)})(?= )") for (p, c, form), (label, word, name) in product(FORMS, LICENSES)]
+    spdx = FORMS[0][2].format("").strip()
+    named += [(1, 1.0, label, spdx, f" (?:{spdx} {name}(?: licen[sc]e)?)(?= )") for label, name in SPDX_IDENTIFIERS]
     return named + [(p, c, label, word, f" (?:{pattern})(?= )") for label, word, pattern, p, c in OTHER_RULES]
 
 
+def keyword_phrases() -> list[str]:
+    """The keywords of all rules and the base phrases. A text without any of them holds no notice."""
+    return sorted({r[3] for r in signature_rules()} | {p for p, _ in BASE_PHRASES})
+
+
 def word_line(text: Column) -> Column:
     """The text's words (runs of letters and digits; other alphabets whole) in lower case, with one space round each."""
     return F.concat(F.lit(" "), F.trim(F.regexp_replace(lower_ascii(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), F.lit(" "))
@@ -136,14 +158,14 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     lines = docs.select(
         F.col(f"`{doc_id}`"), row_key(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).alias("key"), word_line(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("line"))
     counts = lines.select(F.col(f"`{doc_id}`"), "key", F.when(F.trim("line") == "", 0).otherwise(_spaces(F.col("line")) - 1).cast("long").alias(name))
-    gated = lines.where(F.col("line").rlike(GATE)).select("key", "line").dropDuplicates(["key"])
+    keywords = keyword_phrases()
+    gated = lines.where(F.col("line").rlike(f" (?:{'|'.join(keywords)})")).select("key", "line").dropDuplicates(["key"])
 
     base = [(0, 1.0, label, phrase, f" {phrase}(?= )", True) for phrase, label in BASE_PHRASES]
     rules = spark.createDataFrame(
         [(i, *r) for i, r in enumerate(base + [(*r, False) for r in signature_rules()])],
         "rule int, priority int, confidence double, label string, keyword string, pattern string, base boolean",
     )
-    keywords = sorted({r[3] for r in signature_rules()} | {p for p, _ in BASE_PHRASES})
     present = F.filter(F.array(*[F.lit(k) for k in keywords]), lambda k: F.contains(F.col("line"), F.concat(F.lit(" "), k)))
     tried = gated.withColumn("keywords", present).select("key", "line", F.explode_outer("keywords").alias("keyword")).join(F.broadcast(rules), "keyword")
     hits = tried.where(F.expr("line rlike pattern")).select(

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from ledgerlake.llm.license_scan import BASE_PHRASES, scan_licenses, signature_rules
+from ledgerlake.llm.license_scan import BASE_PHRASES, keyword_phrases, scan_licenses, signature_rules
 
 # made up for the test
 TEXTS = [
@@ -46,6 +46,43 @@ def test_rules_are_many_and_valid():
     assert all(re.compile(r[4]) for r in rules)
 
 
+# made up for the test
+NOTICES = {
+    "released under the GNU GPL v3": "gpl-3", "published under Creative Commons Attribution 4.0": "cc-by", "CC0 1.0": "cc0", "BSD 3-Clause": "bsd-3-clause",
+    "Apache 2.0": "apache-2", "Unlicense": "unlicense", "licensed under AGPL v3": "agpl-3", "the FreeBSD license": "bsd-2-clause",
+    "do what the heck you want to public license": "wtfpl", "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc",
+    "SPDX-License-Identifier: MPL-2.0": "mpl-2", "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1", "SPDX-License-Identifier: EPL-2.0": "epl-2",
+    "SPDX-License-Identifier: GPL-2.0-only": "gpl-2", "SPDX-License-Identifier: BSL-1.0": "boost", "SPDX-License-Identifier: Apache-2.0": "apache-2",
+}
+
+
+def test_notices_without_common_words_are_found(spark):
+    counts, notices = scan_licenses(spark.createDataFrame(list(enumerate(NOTICES)), "doc_id long, text string"))
+    found = {}
+    for r in counts.join(notices.where("not base"), "key").collect():
+        found.setdefault(r.doc_id, set()).add(r.label)
+    assert {text: found.get(i) for i, text in enumerate(NOTICES)} == {text: {label} for text, label in NOTICES.items()}
+
+
+def test_keywords_shut_out_no_match():
+    optional = re.compile(r"\(\?:([^()|]*)(?:\|[^()]*)?\)(\?|\{0,6\})?")
+
+    def shortest(pattern):
+        """A text that the pattern matches, without its optional parts."""
+        text = pattern.removesuffix("(?= )")
+        while optional.search(text):
+            text = optional.sub(lambda m: "" if m[2] else m[1], text)
+        text = re.sub(r".\?", "", text.replace("[sc]", "s").replace(r"\w*", "").replace(r"\w+", "x"))
+        return re.sub(r"\[(.)[^]]*\]", r"\1", text) + " "
+
+    lines = [shortest(r[4]) for r in signature_rules()] + [" " + " ".join(re.findall("[a-z0-9]+", t.lower())) + " " for t in NOTICES]
+    for _, _, _, keyword, pattern in signature_rules():
+        hits = [line for line in lines if re.search(pattern, line)]
+        assert hits, pattern
+        assert all(" " + keyword in line for line in hits), pattern
+        assert keyword in keyword_phrases()
+
+
 def test_empty_table(spark):
     counts, notices = scan_licenses(spark.createDataFrame([], "doc_id long, text string"))
     assert counts.count() == notices.count() == 0
