@@ -3,7 +3,7 @@
 Generators with high recall propose spans that may overlap. Boosted trees judge them by format and
 context. They learn from spans that the fixed patterns confirm, without seeing the checks that
 confirmed them (checksum, plus sign, exact separators), so they also know the same data written
-otherwise. A threshold for each kind, calibrated on held-out candidates, selects what is added.
+otherwise. A threshold for each kind, calibrated on all candidates that they did not learn from, selects what is added.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ _HINTS = {
     "email": r"(?i)mail|contact|write", "ip": r"(?i)\bip\b|address|host|server|login",
     "card": r"(?i)card|visa|master|credit|debit|pay", "phone": r"(?i)tel|phone|call|fax|mobile|cell",
 }
-#: Candidates that the trees learn from and the thresholds are calibrated on, at most about.
+#: Candidates of each kind that the trees learn from, at most about. The thresholds are calibrated on all others.
 SAMPLE = 20_000
 PRECISION = 0.98
 #: Confirmed and other candidates that must be there before trees are grown.
@@ -114,22 +114,25 @@ def _described(spots: DataFrame) -> DataFrame:
 def _select(candidates: DataFrame, folder: str) -> DataFrame | None:
     """Candidates that no fixed pattern found but the trees accept: key, kind, start, end."""
     spark = candidates.sparkSession
-    counts = candidates.agg(F.count("*").alias("all"), F.coalesce(F.sum("label"), F.lit(0)).alias("good")).first()
-    if min(counts["good"], counts["all"] - counts["good"]) < LEAST:
+    counts = candidates.groupBy("kind").agg(F.count("*").alias("all"), F.coalesce(F.sum("label"), F.lit(0)).alias("good")).collect()
+    good = sum(c["good"] for c in counts)
+    if min(good, sum(c["all"] for c in counts) - good) < LEAST:
         return None
-    place = F.pmod(F.xxhash64("key", "start", "kind"), F.lit(1_000_000))
-    sample = candidates.where(place < 1_000_000 * min(1.0, SAMPLE / counts["all"])).withColumn("tested", F.pmod(F.xxhash64("key"), F.lit(10)) >= 7)
-    sample.repartition(4).write.parquet(f"{folder}/sample")
+    shares = F.create_map(*[F.lit(x) for c in counts for x in (c["kind"], 1_000_000 * min(1.0, SAMPLE / c["all"]))])
+    drawn = F.pmod(F.xxhash64("key", "start", "kind"), F.lit(1_000_000)) < shares[F.col("kind")]
+    # three documents in ten are never learned from, so that small tables have candidates to calibrate on
+    learned = drawn & (F.pmod(F.xxhash64("key"), F.lit(10)) < 7)
+    candidates.where(learned).repartition(4).write.parquet(f"{folder}/sample")
     sample = spark.read.parquet(f"{folder}/sample")
-    if sample.where(~F.col("tested")).select("label").distinct().count() < 2:
+    if sample.select("label").distinct().count() < 2:
         return None
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=12, maxDepth=4, maxBins=32, seed=7).fit(assembler.transform(sample.where(~F.col("tested"))))
+    trees = GBTClassifier(maxIter=12, maxDepth=4, maxBins=32, seed=7).fit(assembler.transform(sample))
     judged = lambda rows: trees.transform(assembler.transform(rows)).withColumn("chance", vector_to_array("probability")[1])
 
-    # the lowest chance from which on enough of the held-out candidates are confirmed ones
+    # the lowest chance from which on enough of the other candidates are confirmed ones
     level = F.floor(F.col("chance") * 50) / 50
-    steps = judged(sample.where("tested")).groupBy("kind", level.alias("level")).agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
+    steps = judged(candidates.where(~learned)).groupBy("kind", level.alias("level")).agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
     limits = {}
     for kind in KINDS:
         good = n = 0

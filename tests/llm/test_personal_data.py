@@ -1,6 +1,7 @@
 import random
 import re
 
+from ledgerlake.llm import personal_data
 from ledgerlake.llm.personal_data import find_personal_data
 
 BASE = {
@@ -65,5 +66,17 @@ def test_trees_find_the_same_data_written_otherwise(spark):
     assert not any(added[i] for i in range(900))
 
 
+def test_a_rare_kind_gets_its_threshold_beside_a_common_one(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(personal_data, "SAMPLE", 200)
+    # made up for the test: number tables that look like phone numbers, and few e-mail addresses
+    rare = "id >= 60000"
+    rows = spark.range(60300).selectExpr(
+        "id * 7919 as key", f"if({rare}, 'email', 'phone') as kind", "0 as start", "20 as end",
+        f"cast(if({rare}, id % 150 != 0, id % 2 = 0) as double) as label", f"if({rare}, 1D, 4D) as kind_no",
+        *[f"20D as {name}" for name in personal_data._FEATURES[1:]])
+    added = personal_data._select(rows, str(tmp_path))
+    assert {(r.kind, r["count"]) for r in added.groupBy("kind").count().collect()} == {("email", 2)}
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
