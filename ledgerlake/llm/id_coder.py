@@ -17,12 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Most ids in a block.
-BLOCK = 1 << 12
+BLOCK = 1 << 11
 #: A sequence holds no more different ids; their frequencies are parts of it.
 MOST_IDS = 1 << 18
 _WEIGHTS = 1 << 16  # the three weights add up to this
 _PACE = 5  # a weight moves by 1/32 of the way
-_ONE, _TWO = 10, 11  # bits for the places of contexts in a block's tables
+_ONE, _TWO = 9, 11  # bits for the places of contexts in a block's tables
 _DIGIT = 24  # bits that the coder writes at once
 _LEAST, _ALL = 1 << _DIGIT, (1 << 2 * _DIGIT) - 1  # the range stays between these
 
@@ -138,7 +138,7 @@ class _Reader:
         """Where the code lies in the range, in parts of 1 / 2**bits."""
         above, span = (self.above, self.span) if who is None else (self.above[who], self.span[who])
         # floats are exact here: quotients below 2**18 of whole numbers below 2**48
-        return np.minimum((above / (span >> bits)).astype(np.int64), (1 << bits) - 1)
+        return (above / (span >> bits)).astype(np.int64) & (1 << bits) - 1  # a damaged block may exceed them
 
     def narrow(self, start: np.ndarray, share: np.ndarray, bits: int, who: np.ndarray | None = None) -> None:
         """Follow the writer."""

@@ -25,15 +25,21 @@ from ledgerlake.llm.words import text_bytes
 from ledgerlake.session import run_folder
 
 #: A row of a file is closed when it holds so many ids; only a single longer document exceeds it.
-RUN = 8 << 20
+RUN = 4 << 20
 #: Bytes of text tokenized at once; longer documents are taken whole.
 PIECE = 4 << 20
+#: New pieces that the library encodes in one text.
+JOINED = 5_000
 #: Pieces of text whose ids a task remembers.
 REMEMBERED = 500_000
 #: The byte after a space that surely is no white space: ASCII letters, digits and signs, and the
 #: first bytes of scripts without white space of their own.
 _SOLID = np.zeros(256, bool)
 _SOLID[[*range(0x21, 0x7F), *range(0xC3, 0xE0), *range(0xE4, 0xF0)]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_OTHER = np.arange(256) < 128  # than ASCII letters
+_OTHER[_LETTER] = False
 _SCHEMA = "shard int, place long, count long, keys array<{}>, lengths array<int>, ids array<int>, shares array<int>, blocks array<binary>, sums array<long>"
 
 
@@ -45,8 +51,8 @@ def tokenizer_file() -> str:
 class TextEncoder:
     """Ids of whole texts, as the tokenizers library gives them without special tokens.
 
-    Byte-level vocabularies never join a space that starts a word with what stands before it. Texts are
-    therefore cut there, and the library encodes each different piece once. Texts for
+    Byte-level vocabularies never join the space before a word with what stands before it, nor a letter
+    with a sign after it. Texts are therefore cut there, and the library encodes each different piece once, many in one text. Texts for
     other kinds of vocabularies are encoded whole. Strings such as ``<|endoftext|>`` are ordinary text.
     """
 
@@ -58,6 +64,9 @@ class TextEncoder:
         split = rules.get("pre_tokenizer") or {}
         self.cuts = not rules.get("normalizer") and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
         self.end = end
+        words = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(words.values()) + 1, np.int64)  # of each id; such vocabularies write a byte as one character
+        self.bytes[list(words.values())] = [len(w) for w in words]
         self._forget()
 
     def _forget(self) -> None:
@@ -72,14 +81,26 @@ class TextEncoder:
             self._forget()
         new = [p for p in pieces if p not in self.known]
         if new:
-            found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            sizes = np.array([len(f) for f in found])
+            # those cut before a space follow each other as they would in a text
+            new.sort(key=self._is_word)
+            words = next((i for i, p in enumerate(new) if self._is_word(p)), len(new))
+            found = [np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, np.int32) for p in new[:words]]
+            sizes = [np.array([len(f) for f in found], np.int64)]
+            for start in range(words, len(new), JOINED):
+                part = new[start : start + JOINED]
+                found.append(np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, np.int32))
+                ends = np.cumsum([len(p.encode()) for p in part])
+                sizes.append(np.diff(np.searchsorted(np.cumsum(self.bytes[found[-1]]), ends) + 1, prepend=0))
+            sizes = np.concatenate(sizes)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.pool = np.concatenate([self.pool, *found])
         return np.array([self.known[p] for p in pieces], np.int64)
 
+    def _is_word(self, piece: str) -> bool:
+        return self.cuts and piece[:1] == " " and "!" <= piece[1:2] <= "~"
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Yield (rows, ids, number of ids of each row) for groups of texts; a null text is empty."""
         data, offsets = text_bytes(texts)
@@ -90,6 +111,7 @@ class TextEncoder:
             cut = np.zeros(len(body) + 1, bool)
             if self.cuts and len(body):
                 cut[:-2] = (body[:-1] == 32) & _SOLID[body[1:]]
+                cut[1:-1] |= _LETTER[body[:-1]] & _OTHER[body[1:]]
             cut[edges] = True
             at = np.flatnonzero(cut)
             pieces = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(body))).dictionary_encode()
