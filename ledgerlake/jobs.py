@@ -7,19 +7,27 @@ loaded, read back from the store.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.graph import bipartite_components
 from ledgerlake.plans import approx as A
+from ledgerlake.plans import audit_log as L
+from ledgerlake.plans import corrections as C
 from ledgerlake.plans import dimensions as D
 from ledgerlake.plans import fact as X
 from ledgerlake.plans import models as M
+from ledgerlake.plans import monthly as N
 from ledgerlake.plans import operations as O
 from ledgerlake.plans import profiling as P
 from ledgerlake.plans import reports as R
 from ledgerlake.plans import risk as K
 from ledgerlake.plans import validation as V
+from ledgerlake.plans.identities import merge_identities
+from ledgerlake.plans.warehouse import load_bridge, load_warehouse
 from ledgerlake.session import run_folder
 from ledgerlake.sources.feeds import Feeds
 from ledgerlake.sources.store import Store
@@ -139,16 +147,29 @@ def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_account_bridge_load(spark: SparkSession, root: str) -> DataFrame:
     """Customer-account links whose parents exist; discards written with reasons."""
+    return load_bridge(_store(spark, "bridge"), Feeds(spark, root))
+
+
+def dimension_monthly_runs(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Load branches, customers and accounts month by month into stored dimensions whose members keep
+    their keys. The three dimensions do not depend on each other and are loaded side by side."""
+    store, feeds = store or _store(spark, "monthly-dimensions"), Feeds(spark, root)
+
+    def load(dimension: N.MonthlyDimension) -> None:
+        feed = getattr(feeds, dimension.feed)
+        for month in N.land_by_month(store, feed, dimension):
+            N.run_month(store, store.read(f"landing/{dimension.name}/delivery_month={month}", like=feed), dimension, month)
+
+    with ThreadPoolExecutor(len(N.DIMENSIONS)) as side_by_side:
+        list(side_by_side.map(load, N.DIMENSIONS))
+    return reduce(DataFrame.unionByName, [N.stored_members(store, d) for d in N.DIMENSIONS])
+
+
+def customer_identity_merge(spark: SparkSession, root: str) -> DataFrame:
+    """One surviving customer for each person registered under several client ids, with all their accounts."""
     feeds = Feeds(spark, root)
-    store = _store(spark, "bridge")
-    discard, success = D.bridge_split(feeds.holder_feed, feeds.customer_feed, feeds.account_feed)
-    landing = feeds.holder_feed
-    files = landing.select("src_file").distinct()
-    store.replace_partitions(discard, "bridge/discard", ("src_file",), cluster=True, loaded=files)
-    store.replace_partitions(success, "bridge/success", ("src_file",), cluster=True, loaded=files)
-    audit = V.file_counts(landing, store.read("bridge/discard", like=discard), store.read("bridge/success", like=success))
-    V.write_audit(store, audit, "holder")
-    return store.read("bridge/success", like=success).select(*D.BRIDGE_COLUMNS)
+    bridge = D.bridge(feeds.holder_feed, feeds.customer_feed, feeds.account_feed)
+    return merge_identities(_store(spark, "identities"), D.customer_dimension(feeds.customer_feed), bridge)
 
 
 # ---------------------------------------------------------------- fact and star
@@ -451,10 +472,15 @@ def lift_and_shift_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return O.copy_and_reconcile(source, _store(spark, "lift-and-shift"))
 
 
+def audit_log_continuation(spark: SparkSession, root: str) -> DataFrame:
+    """Load every delivered file and continue the stored audit log with one row for each."""
+    feeds, store = Feeds(spark, root), _store(spark, "audit-log")
+    store.replace(feeds.load_audit, L.TABLE)
+    return L.load_files(store, feeds)
+
+
 def feed_table_family_create(spark: SparkSession, root: str) -> DataFrame:
     """Create each feed's landing, success and discard tables and list their columns."""
-    from functools import reduce
-
     from ledgerlake.sources.feeds import ALL_FEEDS, read_table
 
     store = _store(spark, "table-family")
@@ -521,6 +547,31 @@ def transaction_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return X.FactStore(store).read().select(*X.FACT_COLUMNS)
 
 
+def transaction_discard_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Load the fact, add the members that the channel and transaction type masters lack, and load
+    the rejected transactions that are accepted with them."""
+    feeds = Feeds(spark, root)
+    dims = X.Dimensions.from_feeds(feeds)
+    store = _store(spark, "discard-replay")
+    X.load_transactions(store, feeds.txn_feed, dims)
+    C.replay_rejects(store, C.complete_masters(store, dims))
+    return C.with_replayed(store).select(*X.FACT_COLUMNS, "replayed")
+
+
+FAULTY_FROM, FAULTY_UNTIL = "2024-11-01", "2024-12-01"
+
+
+def transaction_delivery_backout(spark: SparkSession, root: str, since: str = FAULTY_FROM, until: str = FAULTY_UNTIL) -> DataFrame:
+    """Load the fact, then take out the files whose first row arrived from ``since`` to before
+    ``until``; returns what became of their transactions."""
+    feeds = Feeds(spark, root)
+    store = _store(spark, "delivery-backout")
+    X.load_transactions(store, feeds.txn_feed, X.Dimensions.from_feeds(feeds), keep_versions=True)
+    arrived = feeds.txn_feed.groupBy("src_file").agg(F.min("arrived_at").alias("first"))
+    within = (F.col("first") >= F.lit(since).cast("timestamp_ntz")) & (F.col("first") < F.lit(until).cast("timestamp_ntz"))
+    return C.take_out_files(store, arrived.where(within))
+
+
 def transaction_fact_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     """Store the fact by month and report what each stored month holds, read back."""
     feeds = Feeds(spark, root)
@@ -538,8 +589,6 @@ def transaction_fact_partitioned_write(spark: SparkSession, root: str) -> DataFr
 def warehouse_end_to_end_load(spark: SparkSession, root: str) -> DataFrame:
     """Load masters, branches, customers, accounts, the bridge and the fact in foreign-key
     order into one store; returns the run's audit rows."""
-    from ledgerlake.plans.warehouse import load_warehouse
-
     return load_warehouse(Feeds(spark, root), _store(spark, "warehouse"))
 
 

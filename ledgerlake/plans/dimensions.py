@@ -95,15 +95,12 @@ def load_master(staged: DataFrame, spec: MasterSpec, existing: DataFrame | None
 # ---------------------------------------------------------------- branches
 
 
-def branch_dimension(branch_feed: DataFrame) -> DataFrame:
+def branch_versions(branch_feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Latest branch row per branch_id among rows with a valid opening date; names and
-    addresses cleansed of case and blank noise. Branches are never merged by name."""
-    candidates = branch_feed.where(is_date("branch_open_date") & ~is_blank("branch_id")).withColumn(
-        "branch_id", rkey("branch_id")
-    )
-    latest = latest_by(candidates, ["branch_id"], ["src_file", "src_line"])
-    return latest.select(
-        "branch_id",
+    addresses cleansed of case and blank noise. Branches are never merged by name.
+    ``existing`` is an earlier result, merged as if its files were loaded again."""
+    candidates = branch_feed.where(is_date("branch_open_date") & ~is_blank("branch_id")).select(
+        rkey("branch_id").alias("branch_id"),
         "branch_code",
         cleanse_words("branch_name").alias("branch_name"),
         norm_key("bank_code").alias("bank_code"),
@@ -114,7 +111,16 @@ def branch_dimension(branch_feed: DataFrame) -> DataFrame:
         norm_key("ifsc_code").alias("ifsc_code"),
         parse_date("branch_open_date").alias("open_date"),
         F.col("src_file").alias("last_file"),
+        "src_line",
     )
+    if existing is not None:
+        candidates = candidates.unionByName(existing)
+    return latest_by(candidates, ["branch_id"], ["last_file", "src_line"])
+
+
+def branch_dimension(branch_feed: DataFrame) -> DataFrame:
+    """The current branches of all files."""
+    return branch_versions(branch_feed).drop("src_line")
 
 
 # ---------------------------------------------------------------- accounts
@@ -127,9 +133,10 @@ ACCOUNT_DIM_COLUMNS = (
 )
 
 
-def account_candidates(account_feed: DataFrame) -> DataFrame:
-    """Account rows accepted by validation in their own file, secrets dropped, typed."""
-    _, success = V.split(account_feed, V.ACCOUNT)
+def account_candidates(account_feed: DataFrame, validated: bool = False) -> DataFrame:
+    """Account rows accepted by validation in their own file, secrets dropped, typed.
+    ``validated``: the rows are what validation has accepted."""
+    success = account_feed if validated else V.split(account_feed, V.ACCOUNT)[1]
     rows = success.drop(*SECRET_COLUMNS).where(~is_blank("account_id"))
     balance_text = F.trim("balance")
     readable = rows.where(
@@ -151,9 +158,9 @@ def account_candidates(account_feed: DataFrame) -> DataFrame:
     )
 
 
-def account_dimension(account_feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def account_dimension(account_feed: DataFrame, existing: DataFrame | None = None, validated: bool = False) -> DataFrame:
     """Current account per account_id: the latest accepted, readable version."""
-    candidates = account_candidates(account_feed)
+    candidates = account_candidates(account_feed, validated)
     if existing is not None:
         candidates = candidates.unionByName(existing.withColumnRenamed("last_file", "src_file"))
     latest = latest_by(candidates, ["account_id"], ["src_file", "src_line"])
@@ -186,18 +193,19 @@ CUSTOMER_DIM_COLUMNS = (
 )
 
 
-def customer_candidates(customer_feed: DataFrame) -> DataFrame:
-    """Customer rows accepted by validation in their own file and converted to types."""
-    _, success = V.split(customer_feed, V.CUSTOMER)
+def customer_candidates(customer_feed: DataFrame, validated: bool = False) -> DataFrame:
+    """Customer rows accepted by validation in their own file and converted to types.
+    ``validated``: the rows are what validation has accepted."""
+    success = customer_feed if validated else V.split(customer_feed, V.CUSTOMER)[1]
     typed, _ = customer_conform(success)
     return typed.where(~is_blank("client_id")).withColumn("client_id", rkey("client_id"))
 
 
-def customer_dimension(customer_feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def customer_dimension(customer_feed: DataFrame, existing: DataFrame | None = None, validated: bool = False) -> DataFrame:
     """Latest validated, typed version of each client; ``first_file`` is the client's
     earliest candidate file. Merging with a stored dimension gives the same result as
     loading all files at once."""
-    candidates = customer_candidates(customer_feed).select(
+    candidates = customer_candidates(customer_feed, validated).select(
         "client_id",
         norm_key("sex").alias("sex"),
         "birth_date", "age", "social", "first_name", "last_name", "email", "address1", "city",

@@ -146,6 +146,11 @@ def accepted_rows(staged: DataFrame) -> DataFrame:
     )
 
 
+def delivery_month() -> F.Column:
+    """The month in which a row's file was delivered, by the date in the file's name."""
+    return F.coalesce(F.date_format(file_date("src_file"), "yyyy-MM"), F.lit("unknown")).alias("delivery_month")
+
+
 def rejected_rows(staged: DataFrame, landed_columns: list[str]) -> DataFrame:
     return staged.where(F.size("reasons") > 0).select(
         *landed_columns, F.array_join("reasons", "; ").alias("error_reason")
@@ -235,6 +240,27 @@ class FactStore:
         return affected
 
 
+    def exchange(self, gone: DataFrame, rows: DataFrame) -> None:
+        """Replace the stored rows of the ``gone`` trans_ids by ``rows``, which bring their ids and months.
+
+        Only the months of both are read and rewritten; one left without rows is cleared."""
+        existing = self.read()
+        months = existing.join(gone, "trans_id", "left_semi").select("txn_month").union(rows.select("txn_month")).distinct()
+        months = sorted(r[0] for r in months.collect())
+        if not months:
+            return
+        content = existing.where(F.col("txn_month").isin(months)).join(gone, "trans_id", "left_anti")
+        content = materialize(content.unionByName(rows.select(existing.columns)))
+        kept = {r[0] for r in content.select("txn_month").distinct().collect()}
+        self.store.replace_partitions(content, self.TABLE, ("txn_month",), cluster=True)
+        self.store.clear_partitions(self.TABLE, "txn_month", [m for m in months if m not in kept])
+
+
+def known_ids(fact: DataFrame | None, rows: DataFrame) -> DataFrame | None:
+    """The trans_ids of ``rows`` that the fact holds; None without a fact."""
+    return None if fact is None else materialize(fact.select("trans_id").join(rows.select("trans_id"), "trans_id", "left_semi"))
+
+
 def file_change_counts(accepted: DataFrame, prior_ids: DataFrame | None, landed: DataFrame | None = None) -> DataFrame:
     """Per file: distinct accepted trans_ids new to the fact and already there.
 
@@ -271,6 +297,7 @@ def load_transactions(
     audit: DataFrame | None = None,
     facts: "FactStore | None" = None,
     since=None,
+    keep_versions: bool = False,
 ) -> DataFrame:
     """Validate and upsert landed transactions into the stored fact; write rejected rows per
     file and one audit row per file (after the data). Returns the audit rows of this load.
@@ -278,12 +305,15 @@ def load_transactions(
     ``audit`` supplies audit rows computed earlier for the same rows (a replayed stream
     batch), so counts keep referring to the fact as it was before the first attempt.
     ``since`` is the arrival time up to which earlier loads have read: what they recorded for
-    the same files stays, and only later rows are counted."""
+    the same files stays, and only later rows are counted.
+    ``keep_versions`` stores all accepted rows as well, so that files can be taken out again."""
     staged = materialize(stage_transactions(txn, dims))
-    month = F.coalesce(F.date_format(file_date("src_file"), "yyyy-MM"), F.lit("unknown")).alias("delivery_month")
+    month = delivery_month()
     rejected = rejected_rows(staged, txn.columns).select("*", month)
     store.replace_files(rejected, "txn/discard", txn.select("src_file", month).distinct(), since=since)
     accepted = accepted_rows(staged)
+    if keep_versions:
+        store.replace_files(accepted.select("*", month), "txn/accepted", txn.select("src_file", month).distinct(), since=since)
     facts = facts or FactStore(store)
     if audit is None:
         counted = staged if since is None else staged.where(F.col("arrived_at") > F.lit(since).cast("timestamp_ntz"))
@@ -296,8 +326,7 @@ def load_transactions(
 def transaction_audit(staged: DataFrame, prior_fact: DataFrame | None) -> DataFrame:
     """Per file: landed, rejected and accepted rows, and new and existing trans_ids."""
     accepted = accepted_rows(staged)
-    prior_ids = materialize(prior_fact.select("trans_id")) if prior_fact is not None else None
-    changes = file_change_counts(accepted, prior_ids, staged)
+    changes = file_change_counts(accepted, known_ids(prior_fact, accepted), staged)
     per_file = staged.groupBy(F.col("src_file")).agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.size("reasons") > 0).alias("error_records"),

@@ -191,10 +191,14 @@ def account_status_transitions(account_feed: DataFrame) -> DataFrame:
     )
 
 
+def identity_digits(social: str) -> F.Column:
+    """The digits of a social security number."""
+    return F.regexp_replace(social, r"[^0-9]", "")
+
+
 def customer_duplicate_identities(customers: DataFrame) -> DataFrame:
     """Identities (social digits, birth date) held by two or more client ids."""
-    digits = F.regexp_replace("social", r"[^0-9]", "")
-    rows = customers.select(digits.alias("social_digits"), "birth_date", "client_id").where(
+    rows = customers.select(identity_digits("social").alias("social_digits"), "birth_date", "client_id").where(
         (F.length("social_digits") == 9) & F.col("birth_date").isNotNull()
     ).distinct()
     grouped = rows.groupBy("social_digits", "birth_date").agg(

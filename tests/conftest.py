@@ -9,11 +9,11 @@ sys.path.insert(0, ROOT)
 # Spark's Python workers import the package as well
 os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
-from ledgerlake.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from ledgerlake.session import build_session
+
     session = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "8"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-tests-"))

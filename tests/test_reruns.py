@@ -4,12 +4,14 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from small_bank import land, transaction
 
 from ledgerlake import jobs
 from ledgerlake.operators.graph import bipartite_components
 from ledgerlake.plans import dimensions as D
 from ledgerlake.plans import validation as V
 from ledgerlake.plans.fact import Dimensions, FactStore, load_increment
+from ledgerlake.plans.warehouse import load_warehouse
 from ledgerlake.sources.feeds import Feeds
 from ledgerlake.sources.store import Store
 from ledgerlake.streaming import transactions as S
@@ -106,3 +108,15 @@ def test_increments_keep_what_they_recorded_for_a_file(spark, store, data_dir):
     assert audit.error_records == store.read("txn/discard").count()
     runs = {r.run: r.total_records for r in store.read("txn/run_audit").collect()}
     assert runs[1] + runs[2] == rows.count()
+
+
+def test_a_second_warehouse_run_leaves_nothing_of_a_corrected_file(spark, store, tmp_path):
+    link = {"customer_acc_id": "501", "customer_id": "C8", "account_id": "A1"}
+    for bad, known in (("C8", 2), ("C1", 3)):  # the unknown customer is corrected in the second delivery
+        links = [{"customer_acc_id": "500", "customer_id": "C1", "account_id": "A1"}, {**link, "customer_id": bad}]
+        rows = [transaction("t1", "TXN_20240105_S001.csv", "2024-01-05", "2024-01-04")]
+        audit = load_warehouse(Feeds(spark, land(spark, tmp_path / bad, holder_feed=links, txn_feed=rows)), store)
+        holders, = audit.where("feed = 'holder'").collect()
+        assert (holders.total_records, holders.error_records, holders.loaded_records) == (2, 3 - known, known - 1)
+        assert FactStore(store).read().count() == 1
+    assert not store.exists("bridge/discard")
