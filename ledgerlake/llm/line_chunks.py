@@ -29,6 +29,10 @@ LINE_END = (
     r"|[\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0964\u0965\u104A\u104B\u1362\u1367\u1368\u166E\u17D4\u17D5\u1803\u1809"
     r"\u203C\u203D\u2047-\u2049\u3002\uFE52\uFE56\uFE57\uFF01\uFF0E\uFF1F\uFF61]++['\")\]\u00BB\u2019\u201D\u300D\u300F\uFF09\uFF63]*+\x20?"
 )
+#: The same for texts without any of FOREIGN, much faster.
+PLAIN_LINE_END = r"\n|[.!?]['\")\]\u00BB]*+\x20"
+#: Spans all signs that only LINE_END knows.
+FOREIGN = r"[\u0589-\uFF61]"
 #: Stand between lines and between chunks of a joined text; the third escapes all three in texts that hold them.
 _LINE, _CHUNK, _ESCAPE = "\x01", "\x02", "\x03"
 _ESCAPED = ((_ESCAPE, _ESCAPE + "c"), (_LINE, _ESCAPE + "a"), (_CHUNK, _ESCAPE + "b"))
@@ -40,7 +44,7 @@ def with_chunks(rows: DataFrame, text: str, chunks: str) -> DataFrame:
     plain = body
     for mark, escaped in _ESCAPED:
         plain = F.replace(plain, F.lit(mark), F.lit(escaped))
-    parted = F.regexp_replace(plain, LINE_END, "$0" + _LINE)
+    parted = F.when(body.rlike(FOREIGN), F.regexp_replace(plain, LINE_END, "$0" + _LINE)).otherwise(F.regexp_replace(plain, PLAIN_LINE_END, "$0" + _LINE))
     # the lines are used twice below, so that Spark works them out once for a text
     rows = rows.withColumn(lines, F.split(parted, _LINE))
     before = F.concat(F.array(F.lit("")), F.col(lines))

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import line_chunks
 from ledgerlake.llm.line_chunks import remove_repeated_chunks, with_chunks
 
 
@@ -73,3 +74,12 @@ def test_every_sentence_end_cuts(spark, end):
 
 def test_empty_table(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_of_any_script_are_cut_at_the_same_places(spark, monkeypatch):
+    rng = random.Random(11)
+    texts = ["".join(rng.choices("ab.!?'\")]» \n…。”é", weights=[9, 9, 3, 1, 1, 1, 1, 1, 1, 1, 6, 1, *[i % 2] * 3, 1], k=300)) for i in range(200)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    found = {r.id: r.chunks for r in with_chunks(rows, "text", "chunks").collect()}
+    monkeypatch.setattr(line_chunks, "FOREIGN", "(?s).*")  # the full rule for all texts
+    assert {r.id: r.chunks for r in with_chunks(rows, "text", "chunks").collect()} == found
