@@ -41,9 +41,11 @@ _ESCAPED = ((_ESCAPE, _ESCAPE + "c"), (_LINE, _ESCAPE + "a"), (_CHUNK, _ESCAPE +
 def with_chunks(rows: DataFrame, text: str, chunks: str) -> DataFrame:
     """rows with the text cut into an array of chunks, which join to the same text again."""
     lines, body = fresh(rows, "chunk_lines"), F.col(f"`{text}`")
+    holds_marks = F.contains(body, F.lit(_ESCAPE)) | F.contains(body, F.lit(_LINE)) | F.contains(body, F.lit(_CHUNK))
     plain = body
     for mark, escaped in _ESCAPED:
         plain = F.replace(plain, F.lit(mark), F.lit(escaped))
+    plain = F.when(holds_marks, plain).otherwise(body)
     parted = F.when(body.rlike(FOREIGN), F.regexp_replace(plain, LINE_END, "$0" + _LINE)).otherwise(F.regexp_replace(plain, PLAIN_LINE_END, "$0" + _LINE))
     # the lines are used twice below, so that Spark works them out once for a text
     rows = rows.withColumn(lines, F.split(parted, _LINE))
@@ -52,9 +54,7 @@ def with_chunks(rows: DataFrame, text: str, chunks: str) -> DataFrame:
                         .when(F.pmod(F.xxhash64(last, line), F.lit(LINES_PER_CHUNK)) == 0, F.concat(line, F.lit(_CHUNK))).otherwise(line))
     # two marks meet between long lines
     cut = F.filter(F.split(F.array_join(marked, ""), _CHUNK), lambda x: x != "")
-    holds_marks = F.contains(body, F.lit(_ESCAPE)) | F.contains(body, F.lit(_LINE)) | F.contains(body, F.lit(_CHUNK))
-    rows = rows.withColumn(chunks, cut).drop(lines)
-    return rows.withColumn(chunks, F.when(holds_marks, F.transform(chunks, _unescaped)).otherwise(F.col(chunks)))
+    return rows.withColumn(chunks, F.when(holds_marks, F.transform(cut, _unescaped)).otherwise(cut)).drop(lines)
 
 
 def _unescaped(chunk: Column) -> Column:
