@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import WORD_CHARACTER, fresh
+from ledgerlake.llm.columns import fresh
 from ledgerlake.llm.decontamination import drop_contaminated
 from ledgerlake.llm.jaccard_join import drop_near_duplicates
 from ledgerlake.llm.line_chunks import remove_repeated_chunks
@@ -32,10 +32,13 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one copy of each passage that documents share; a document that held nothing else goes."""
+    """Keep one copy of each passage that documents share.
+
+    A document that loses more than half of its text goes: it is a copy of others, and what is left of it
+    are the fragments that were changed. Null and empty texts lose nothing and stay."""
     removed = fresh(docs, "removed_chars")
     rows = remove_repeated_chunks(docs, removed=removed)
-    return _with_length(rows.where((F.col(removed) == 0) | F.col("text").rlike(WORD_CHARACTER)).drop(removed))
+    return _with_length(rows.where((F.col(removed) == 0) | (F.length("text") >= F.col(removed))).drop(removed))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
