@@ -3,7 +3,9 @@
 Generators with high recall propose spans that may overlap. Boosted trees judge them by format and
 context. They learn from spans that the fixed patterns confirm, without seeing the checks that
 confirmed them (checksum, plus sign, exact separators), so they also know the same data written
-otherwise. A threshold for each kind, calibrated on all candidates that they did not learn from, selects what is added.
+otherwise. A threshold for each kind selects what is added. It is calibrated on all candidates that the
+trees did not learn from and whose truth is known: those that a fixed pattern confirms, and those that
+cannot be what they look like, such as version numbers and numbers with a wrong checksum.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ _HINTS = {
 #: Candidates of each kind that the trees learn from, at most about. The thresholds are calibrated on all others.
 SAMPLE = 20_000
 PRECISION = 0.98
+#: The least share of confirmed candidates among those that the trees can't tell apart from an added one.
+LIKELY = 0.25
 #: Confirmed and other candidates that must be there before trees are grown.
 LEAST = 30
 _FEATURES = ("kind_no", "size", "digits", "letters", "signs", "groups", "first_digit", "glued", "assigned", "hinted")
@@ -91,7 +95,8 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def _described(spots: DataFrame) -> DataFrame:
-    """Candidates with their features, and label: 1 where a confirmed span of the same kind overlaps them."""
+    """Candidates with their features, label (1 where a confirmed span of the same kind overlaps them) and
+    wrong: whether they fail the checks of their kind, however they are written."""
     order = W.partitionBy("key", "kind").orderBy("start", F.desc("base"), "end")
     before = F.max(F.when(F.col("base"), F.col("end"))).over(order.rowsBetween(W.unboundedPreceding, -1))
     after = F.min(F.when(F.col("base"), F.col("start"))).over(order.rowsBetween(1, W.unboundedFollowing))
@@ -107,8 +112,10 @@ def _described(spots: DataFrame) -> DataFrame:
         "glued": F.col("before").rlike(r"[\p{L}0-9_]$") | F.col("after").rlike(r"^[\p{L}0-9_]"),
         "assigned": F.col("before").rlike(r"[=:#\"'/]\s?$"), "hinted": hinted,
     }
-    rows = spots.withColumn("label", overlaps.cast("double")).where(~F.col("base"))
-    return rows.select("key", "kind", "start", "end", "label", *[v.cast("double").alias(k) for k, v in features.items()])
+    plain = F.when(kind == "ip", F.regexp_replace(match, r"\s?[.,]\s?", ".")).otherwise(match)
+    wrong = ~overlaps & (~_confirmed(kind, plain) | ((kind == "email") & ~match.rlike(r"\p{L}{2}$")))
+    rows = spots.withColumns({"label": overlaps.cast("double"), "wrong": wrong}).where(~F.col("base"))
+    return rows.select("key", "kind", "start", "end", "label", "wrong", *[v.cast("double").alias(k) for k, v in features.items()])
 
 
 def _select(candidates: DataFrame, folder: str) -> DataFrame | None:
@@ -130,20 +137,20 @@ def _select(candidates: DataFrame, folder: str) -> DataFrame | None:
     trees = GBTClassifier(maxIter=12, maxDepth=4, maxBins=32, seed=7).fit(assembler.transform(sample))
     judged = lambda rows: trees.transform(assembler.transform(rows)).withColumn("chance", vector_to_array("probability")[1])
 
-    # the lowest chance from which on enough of the other candidates are confirmed ones
+    # the lowest chance from which on enough of the other candidates, as far as known, are confirmed ones
     level = F.floor(F.col("chance") * 50) / 50
-    steps = judged(candidates.where(~learned)).groupBy("kind", level.alias("level")).agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
+    steps = judged(candidates.where(~learned & ((F.col("label") == 1) | F.col("wrong")))).groupBy("kind", level.alias("level")).agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
     limits = {}
     for kind in KINDS:
         good = n = 0
         for step in sorted((s for s in steps if s["kind"] == kind), key=lambda s: -s["level"]):
             good, n = good + step["good"], n + step["n"]
-            if good >= PRECISION * n and step["level"] >= 0.5:
+            if good >= PRECISION * n and step["level"] >= LIKELY:
                 limits[kind] = step["level"]
     if not limits:
         return None
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-    chosen = judged(candidates.where("label = 0")).where(F.col("chance") >= F.coalesce(limit[F.col("kind")], F.lit(2.0)))
+    chosen = judged(candidates.where("label = 0 and not wrong")).where(F.col("chance") >= F.coalesce(limit[F.col("kind")], F.lit(2.0)))
     # spans that overlap become one
     order = W.partitionBy("key", "kind").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(W.unboundedPreceding, -1))

@@ -66,13 +66,25 @@ def test_trees_find_the_same_data_written_otherwise(spark):
     assert not any(added[i] for i in range(900))
 
 
+def test_numbers_that_no_fixed_pattern_confirms_are_added(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("aeionrst", k=rng.randint(2, 8)))
+    number = lambda: f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    # made up for the test: 600 numbers with a country code, 300 without, and 300 versions
+    values = [f"+1 {number()}" for _ in range(600)] + [number() for _ in range(300)] + [f"{rng.randint(1, 99)}.{rng.randint(10, 99)}.{rng.randint(100, 999)}" for _ in range(300)]
+    docs = spark.createDataFrame([(i, f"{word()} {word()} {v} {word()}") for i, v in enumerate(values)], "doc_id long, text string")
+    added = spans_of(docs, base=False)
+    assert sum(any(kind == "phone" for kind, _, _ in added[i]) for i in range(600, 900)) >= 270
+    assert not any(added[i] for i in [*range(600), *range(900, 1200)])
+
+
 def test_a_rare_kind_gets_its_threshold_beside_a_common_one(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(personal_data, "SAMPLE", 200)
     # made up for the test: number tables that look like phone numbers, and few e-mail addresses
     rare = "id >= 60000"
     rows = spark.range(60300).selectExpr(
         "id * 7919 as key", f"if({rare}, 'email', 'phone') as kind", "0 as start", "20 as end",
-        f"cast(if({rare}, id % 150 != 0, id % 2 = 0) as double) as label", f"if({rare}, 1D, 4D) as kind_no",
+        f"cast(if({rare}, id % 150 != 0, id % 2 = 0) as double) as label", f"id % 2 = 1 and not {rare} as wrong", f"if({rare}, 1D, 4D) as kind_no",
         *[f"20D as {name}" for name in personal_data._FEATURES[1:]])
     added = personal_data._select(rows, str(tmp_path))
     assert {(r.kind, r["count"]) for r in added.groupBy("kind").count().collect()} == {("email", 2)}
