@@ -34,11 +34,11 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one copy of each passage that documents share.
 
-    A document that loses more than half of its text goes: it is a copy of others, and what is left of it
-    are the fragments that were changed. Null and empty texts lose nothing and stay."""
+    A document that loses more than three quarters of its text goes: it is a copy of others, and what is
+    left of it are the fragments that were changed. Null and empty texts lose nothing and stay."""
     removed = fresh(docs, "removed_chars")
     rows = remove_repeated_chunks(docs, removed=removed)
-    return _with_length(rows.where((F.col(removed) == 0) | (F.length("text") >= F.col(removed))).drop(removed))
+    return _with_length(rows.where((F.col(removed) == 0) | (3 * F.length("text") >= F.col(removed))).drop(removed))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
