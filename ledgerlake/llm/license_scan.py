@@ -112,6 +112,50 @@ FORMS = (
     (4, 0.7, "{}"),
 )
 
+#: Sentences of the license texts themselves: label, keyword phrase, pattern
+LICENSE_TEXTS = (
+    ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("boost", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy"),
+    ("isc", "with or without fee is hereby granted", "with or without fee is hereby granted provided that the above copyright notice"),
+    ("0bsd", "with or without fee is hereby granted", "with or without fee is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms(?: with or without modification)?"),
+    ("bsd-3-clause", "contributors may be used to endorse", "contributors may be used to endorse or promote products"),
+    ("bsd-4-clause", "all advertising materials mentioning", "all advertising materials mentioning features or use of this software"),
+    ("zlib", "in no event will the authors be held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "free and unencumbered software", "free and unencumbered software released into the public domain"),
+    ("wtfpl", "you just do what the", r"you just do what the \w+ you want to"),
+    ("artistic", "package may be copied", "conditions under which a package may be copied"),
+    ("ofl", "font software", "obtaining a copy of the font software"),
+    ("gfdl", "document under the terms of the gnu free", "document under the terms of the gnu free documentation licen[sc]e"),
+)
+
+#: Addresses of license texts, as words: label, keyword phrase, pattern
+LICENSE_LINKS = (
+    ("apache-2", "apache org licenses", "apache org licenses license 2 0"),
+    ("apache-1.1", "apache org licenses", "apache org licenses license 1 1"),
+    ("gpl-3", "gnu org licenses", "gnu org licenses gpl 3 0"),
+    ("gpl-2", "gnu org licenses", "gnu org licenses(?: old licenses)? gpl 2 0"),
+    ("gpl", "gnu org licenses", "gnu org licenses gpl"),
+    ("lgpl-3", "gnu org licenses", "gnu org licenses lgpl 3 0"),
+    ("lgpl-2.1", "gnu org licenses", "gnu org licenses(?: old licenses)? lgpl 2 1"),
+    ("lgpl", "gnu org licenses", "gnu org licenses lgpl"),
+    ("agpl-3", "gnu org licenses", "gnu org licenses agpl 3 0"),
+    ("gfdl", "gnu org licenses", "gnu org licenses fdl"),
+    ("mpl-2", "mozilla org", "mozilla org mpl 2 0"),
+    ("mit", "opensource org license", "opensource org licenses? mit"),
+    ("isc", "opensource org license", "opensource org licenses? isc"),
+    ("bsd-2-clause", "opensource org license", "opensource org licenses? bsd 2 clause"),
+    ("bsd-3-clause", "opensource org license", "opensource org licenses? bsd 3 clause"),
+    ("cc-by-nc-nd", "creativecommons org", "creativecommons org licenses by nc nd"),
+    ("cc-by-nc-sa", "creativecommons org", "creativecommons org licenses by nc sa"),
+    ("cc-by-nc", "creativecommons org", "creativecommons org licenses by nc"),
+    ("cc-by-nd", "creativecommons org", "creativecommons org licenses by nd"),
+    ("cc-by-sa", "creativecommons org", "creativecommons org licenses by sa"),
+    ("cc-by", "creativecommons org", "creativecommons org licenses by"),
+    ("cc0", "creativecommons org", "creativecommons org publicdomain zero"),
+    ("public-domain", "creativecommons org", "creativecommons org publicdomain mark"),
+)
+
 #: Notices that name no license: label, keyword phrase, pattern, priority, confidence
 OTHER_RULES = (
     ("all-rights-reserved", "all rights reserved", r"(?:copyright (?:c )?(?:\w+ ){0,6})?all rights reserved", 5, 0.8),
@@ -125,7 +169,8 @@ def signature_rules() -> list[tuple[int, float, str, str, str]]:
     named = [(p, c, label, word, f" (?:{form.format(name)})(?= )") for (p, c, form), (label, word, name) in product(FORMS, LICENSES)]
     spdx = FORMS[0][2].format("").strip()
     named += [(1, 1.0, label, spdx, f" (?:{spdx} {name}(?: licen[sc]e)?)(?= )") for label, name in SPDX_IDENTIFIERS]
-    return named + [(p, c, label, word, f" (?:{pattern})(?= )") for label, word, pattern, p, c in OTHER_RULES]
+    texts = [(2, 0.95, label, word, f" (?:{pattern})(?= )") for label, word, pattern in LICENSE_TEXTS + LICENSE_LINKS]
+    return named + texts + [(p, c, label, word, f" (?:{pattern})(?= )") for label, word, pattern, p, c in OTHER_RULES]
 
 
 def keyword_phrases() -> list[str]:

@@ -53,6 +53,13 @@ NOTICES = {
     "do what the heck you want to public license": "wtfpl", "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc",
     "SPDX-License-Identifier: MPL-2.0": "mpl-2", "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1", "SPDX-License-Identifier: EPL-2.0": "epl-2",
     "SPDX-License-Identifier: GPL-2.0-only": "gpl-2", "SPDX-License-Identifier: BSL-1.0": "boost", "SPDX-License-Identifier: Apache-2.0": "apache-2",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": "boost",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice": "isc",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa", "http://www.apache.org/licenses/LICENSE-2.0": "apache-2",
+    "see https://opensource.org/license/mit": "mit", "https://www.gnu.org/licenses/old-licenses/gpl-2.0.html": "gpl-2",
 }
 
 
