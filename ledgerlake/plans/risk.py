@@ -120,9 +120,8 @@ def transaction_anomaly_scores(fact: DataFrame, dims: Dimensions) -> DataFrame:
     ``amount_z`` is the distance of log(1 + amount) from the account's mean in standard
     deviations; ``channel_rarity`` is one minus the share of the account's transactions on
     that channel; ``hour_rarity`` likewise for the hour of day. ``anomaly_score`` adds
-    the absolute z-score and the two rarities. Statistics are aggregated per
-    account (and per account-channel, account-hour) and joined back, so no account's rows
-    are gathered in one task.
+    the absolute z-score and the two rarities. The rows are grouped once, by account, channel and
+    hour of day; an account's statistics are put together from these few groups and joined back once.
     """
     rows = with_account(fact, dims).select(
         "trans_id", "account_id", "transaction_date", "channel_id",
@@ -130,13 +129,19 @@ def transaction_anomaly_scores(fact: DataFrame, dims: Dimensions) -> DataFrame:
     ).withColumn("_x", F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0)))).withColumn(
         "_h", F.hour("transaction_date")
     )
-    stats = rows.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_mean"), F.stddev_samp("_x").alias("_sd")
+    account = Window.partitionBy("account_id")
+    size, mean = F.col("_size"), F.col("_group_mean")
+    groups = rows.groupBy("account_id", "channel_id", "_h").agg(
+        F.count(F.lit(1)).alias("_size"), F.avg("_x").alias("_group_mean"), F.var_pop("_x").alias("_group_var")
+    ).select(
+        "*", F.sum(size).over(account).alias("_n"), (F.sum(size * mean).over(account) / F.sum(size).over(account)).alias("_mean"),
+        F.sum(size).over(Window.partitionBy("account_id", "channel_id")).alias("_nc"), F.sum(size).over(Window.partitionBy("account_id", "_h")).alias("_nh"),
     )
-    by_channel = rows.groupBy("account_id", "channel_id").agg(F.count(F.lit(1)).alias("_nc"))
-    by_hour = rows.groupBy("account_id", "_h").agg(F.count(F.lit(1)).alias("_nh"))
-    joined = rows.join(stats, "account_id").join(by_channel, ["account_id", "channel_id"]).join(by_hour, ["account_id", "_h"])
-    z = F.when(F.col("_sd") > 0, (F.col("_x") - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0))
+    squares = F.sum(size * (F.col("_group_var") + (mean - F.col("_mean")) ** 2)).over(account)
+    stats = groups.select("account_id", "channel_id", "_h", "_n", "_nc", "_nh", "_mean", F.when(F.col("_n") > 1, F.sqrt(squares / (F.col("_n") - 1))).alias("_sd"))
+    joined = rows.join(stats, ["account_id", "channel_id", "_h"])
+    # equal amounts leave a rounding error
+    z = F.when(F.col("_sd") > 1e-9, (F.col("_x") - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0))
     channel_rarity = 1 - F.col("_nc") / F.col("_n")
     hour_rarity = 1 - F.col("_nh") / F.col("_n")
     score = F.abs(z) + channel_rarity + hour_rarity

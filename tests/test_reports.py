@@ -1,6 +1,8 @@
 """Reports compared with plain Python over the rows they read."""
 
-from collections import defaultdict
+import math
+import statistics
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -8,6 +10,7 @@ import pytest
 
 from ledgerlake.plans import dimensions as D
 from ledgerlake.plans import reports as R
+from ledgerlake.plans import risk
 from ledgerlake.plans.fact import Dimensions, star, transaction_fact, with_account
 from ledgerlake.sources.feeds import Feeds
 
@@ -58,3 +61,20 @@ def test_customer_activity_as_of_the_day(warehouse):
         group[2] += r.credit or 0
     rows = R.customer_activity_as_of(wide, history).collect()
     assert {(r.txn_month, r.state, r.marital_status): [r.txn_count, r.customers, r.credit_total or 0] for r in rows} == {k: [n, len(c), t] for k, (n, c, t) in expected.items()}
+
+
+def test_unusual_transactions(warehouse):
+    fact, dims, _ = warehouse
+    accounts = defaultdict(dict)
+    for r in with_account(fact, dims).where("account_id is not null").collect():
+        amount = max((r.credit or 0) + (r.debit or 0), 0)
+        accounts[r.account_id][r.trans_id] = (math.log1p(amount), r.channel_id, r.transaction_date.hour)
+    found = risk.transaction_anomaly_scores(fact, dims).collect()
+    assert len(found) == sum(map(len, accounts.values()))
+    for r in found:
+        rows = list(accounts[r.account_id].values())
+        x, channel, hour = accounts[r.account_id][r.trans_id]
+        spread = statistics.stdev(v[0] for v in rows) if len(rows) > 1 else 0
+        z = (x - statistics.mean(v[0] for v in rows)) / spread if spread > 1e-9 else 0
+        channels, hours = Counter(v[1] for v in rows), Counter(v[2] for v in rows)
+        assert (r.amount_z, r.channel_rarity, r.hour_rarity) == pytest.approx((z, 1 - channels[channel] / len(rows), 1 - hours[hour] / len(rows)), abs=1e-6)
