@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.store import materialize
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of edges (a, b); component is its smallest connected node.
@@ -20,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Directions, repeated edges and loops make no difference; an edge with a NULL end only names
     its other node.
     """
-    links = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null").distinct())
+    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null").distinct().checkpoint()
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = links.where("a <> b")
     state = None
@@ -33,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a")
         small = small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(least.select("a", F.col("low").alias("b")))
-        links = materialize(small.distinct())
+        links = small.distinct().checkpoint()
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
             break
@@ -44,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def bipartite_components(edges: DataFrame, member: str, group: str) -> DataFrame:
     """(member, component) where component is the smallest member id connected through shared groups."""
-    links = materialize(edges.select(member, group).distinct())
+    links = edges.select(member, group).distinct().checkpoint()
     first = links.where(F.col(group).isNotNull()).groupBy(group).agg(F.min(member).alias("first"))
     stars = links.join(first, group, "left").select(F.col(member).alias("a"), F.coalesce("first", member).alias("b"))
     return connected_components(stars).withColumnRenamed("node", member)
