@@ -1,8 +1,23 @@
-"""Rows that are materialised between steps."""
+"""Listing of delivered files, and rows that are materialised between steps."""
 
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.store import materialize
+from ledgerlake.streaming.transactions import _listed_by_few_tasks
+
+
+def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
+    spark.range(120).withColumn("src_file", F.col("id")).repartition(1).write.partitionBy("src_file").parquet(f"{tmp_path}/incoming")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        with _listed_by_few_tasks(spark):
+            spark.read.schema("id long, src_file long").parquet(f"{tmp_path}/incoming").inputFiles()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
 
 
 def test_later_steps_read_only_their_columns_of_materialised_rows(spark):
