@@ -56,6 +56,14 @@ def _near_blocks() -> Column:
     return F.array(*[F.lit(t) for t in turns])
 
 
+def _turned(index: DataFrame) -> DataFrame:
+    """Each item under every value that a block of a near fingerprint may have.
+
+    These are hundreds of rows an item, and may be sent to every executor: they name the item and leave out its shingles."""
+    near = index.select("item_key", "size", "item_blocks", F.posexplode_outer("item_blocks").alias("block", "value"))
+    return near.withColumn("value", F.explode_outer(F.transform(_near_blocks(), lambda t: F.col("value").bitwiseXOR(t))))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
     """Each document with each benchmark item that it holds: key (columns.row_key of id and text), doc_id, item_id, first_word, similarity.
 
@@ -84,11 +92,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     cut = cut.withColumn("blocks", _blocks(F.col("words"))).withColumn("parts", _weighted(F.col("words"))).drop("words")
 
     index = items.withColumn("item_blocks", _blocks(F.col("words"))).withColumn("item_parts", _weighted(F.col("words"))).drop("words")
-    near = index.select("item_id", "size", "item_blocks", "item_parts", F.posexplode_outer("item_blocks").alias("block", "value"))
-    near = near.withColumn("value", F.explode_outer(F.transform(_near_blocks(), lambda t: F.col("value").bitwiseXOR(t))))
-    pairs = cut.select("*", F.posexplode_outer("blocks").alias("block", "value")).join(near, ["size", "block", "value"])
+    index = index.withColumn("item_key", F.xxhash64("item_id", "item_parts", "item_blocks", "size"))
+    pairs = cut.select("*", F.posexplode_outer("blocks").alias("block", "value")).join(_turned(index), ["size", "block", "value"])
     apart = F.aggregate(F.zip_with("blocks", "item_blocks", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda t, n: t + n)
-    pairs = pairs.where(apart <= RADIUS)
+    pairs = pairs.where(apart <= RADIUS).join(index.select("item_key", "item_id", "item_parts").dropDuplicates(["item_key"]), "item_key")
 
     weight = lambda parts: F.aggregate(parts, F.lit(0), lambda t, p: t + p["weight"])
     shared = weight(F.array_intersect("parts", "item_parts"))

@@ -1,6 +1,6 @@
 import random
 
-from ledgerlake.llm.decontamination import drop_contaminated, find_leaks
+from ledgerlake.llm.decontamination import _turned, drop_contaminated, find_leaks
 
 
 def words(rng, n):
@@ -44,3 +44,19 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(docs, none).count() == 0
     assert find_leaks(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_items_are_indexed_without_their_shingles(spark):
+    index = spark.createDataFrame([(1, 5, [0, 1, 2, 65535], ["long"] * 1000)], "item_key long, size int, item_blocks array<int>, item_parts array<string>")
+    rows = _turned(index)
+    assert set(rows.columns) == {"item_key", "size", "item_blocks", "block", "value"}
+    found = {(r.block, r.value) for r in rows.collect()}
+    assert len(found) == 4 * (1 + 16 + 120)
+    assert all((value ^ [0, 1, 2, 65535][block]).bit_count() <= 2 for block, value in found)
+
+
+def test_items_with_equal_texts_are_all_found(spark):
+    text = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(1, f"before {text} after")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", text), ("b", text), (None, text), ("a", text)], "item_id string, text string")
+    assert sorted(str(r.item_id) for r in find_leaks(docs, benchmark).collect()) == ["None", "a", "b"]
