@@ -9,6 +9,7 @@ from small_bank import land, transaction
 from ledgerlake import jobs
 from ledgerlake.operators.graph import bipartite_components
 from ledgerlake.plans import dimensions as D
+from ledgerlake.plans import fact as X
 from ledgerlake.plans import validation as V
 from ledgerlake.plans.fact import Dimensions, FactStore, load_increment
 from ledgerlake.plans.warehouse import load_warehouse
@@ -95,6 +96,15 @@ def test_a_stopped_stream_batch_still_reaches_the_totals(spark, store, data_dir)
     assert S.latest_balances(store).count() > 0
 
 
+def test_a_stream_batch_picks_latest_versions_once(spark, store, data_dir, monkeypatch):
+    feeds = Feeds(spark, f"{data_dir}/sf0.001")
+    dims, picked, pick = Dimensions.from_feeds(feeds), [], X.latest_by
+    monkeypatch.setattr(X, "latest_by", lambda *args, **kwargs: picked.append(args[1]) or pick(*args, **kwargs))
+    S._process_batch(store, dims, [])(feeds.txn_feed, 0)
+    assert picked == [["trans_id"]]
+    assert FactStore(store).read().count() == X.transaction_fact(feeds, dims).count()
+
+
 def test_increments_keep_what_they_recorded_for_a_file(spark, store, data_dir):
     feeds = Feeds(spark, f"{data_dir}/sf0.001")
     dims, txn = Dimensions.from_feeds(feeds), feeds.txn_feed
