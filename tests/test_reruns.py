@@ -120,6 +120,15 @@ def test_increments_keep_what_they_recorded_for_a_file(spark, store, data_dir):
     assert runs[1] + runs[2] == rows.count()
 
 
+def test_an_increment_stores_the_landed_rows_once(spark, store, data_dir, monkeypatch):
+    feeds = Feeds(spark, f"{data_dir}/sf0.001")
+    dims, stored, materialize = Dimensions.from_feeds(feeds), [], X.materialize
+    monkeypatch.setattr(X, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    load_increment(store, feeds.txn_feed, dims, run=1)
+    assert sum("txn_kind" in columns for columns in stored) == 1
+    assert store.read("txn/high_water_mark").first().mark == feeds.txn_feed.agg(F.max("arrived_at")).first()[0]
+
+
 def test_a_second_warehouse_run_leaves_nothing_of_a_corrected_file(spark, store, tmp_path):
     link = {"customer_acc_id": "501", "customer_id": "C8", "account_id": "A1"}
     for bad, known in (("C8", 2), ("C1", 3)):  # the unknown customer is corrected in the second delivery
