@@ -1,10 +1,13 @@
 """Dimensions over monthly runs, merged identities and the continued audit log."""
 
+from dataclasses import replace
+
 from small_bank import ACCOUNT, CUSTOMER, land, transaction
 
 from ledgerlake import jobs
 from ledgerlake.plans import audit_log as L
 from ledgerlake.plans import dimensions as D
+from ledgerlake.plans import monthly as N
 from ledgerlake.plans.identities import merge_identities
 from ledgerlake.session import run_folder
 from ledgerlake.sources.feeds import Feeds
@@ -33,6 +36,21 @@ def test_members_keep_their_keys_over_monthly_runs(spark, tmp_path):
     assert first == {"2024-01": (2, 0), "2024-02": (1, 2), "2024-03": (2, 1)}
 
 
+def test_a_run_merges_only_the_members_that_its_files_name(spark, tmp_path):
+    feed = Feeds(spark, land(spark, tmp_path, customer_feed=[customer("C1", "20240101"), customer("C2", "20240101"), customer("C2 ", "20240203")])).customer_feed
+    merged = []
+
+    def merge(landed, stored):
+        merged.append(stored and [r.client_id for r in stored.collect()])
+        return D.customer_dimension(landed, stored)
+
+    store, dimension = Store(spark, run_folder(spark, "test-monthly")), replace(N.DIMENSIONS[1], merge=merge)
+    for month in N.land_by_month(store, feed, dimension):
+        N.run_month(store, store.read(f"landing/customer/delivery_month={month}", like=feed), dimension, month)
+    assert merged == [None, ["C2"]]
+    assert N.stored_members(store, dimension).count() == 2
+
+
 def test_monthly_runs_end_where_one_load_does(spark, data_dir, tmp_path):
     for feed in ("branch_feed", "customer_feed", "account_feed"):  # of three months
         rows = spark.read.parquet(f"{data_dir}/sf0.001/{feed}.parquet")
