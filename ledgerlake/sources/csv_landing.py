@@ -3,8 +3,8 @@
 Files are read as text lines together with their file name, and every line gets its line
 number in the file: rows are numbered inside each file split, and each split's offset is
 the running count of the earlier splits of the same file (one small row per split). Each
-line is parsed with Spark's CSV parser against a declared all-text schema, never an
-inferred one. Line 1 is the header; its names are matched to the declared columns ignoring
+line with quotes is parsed with Spark's CSV parser against a declared all-text schema, never an
+inferred one; others are split at their commas. Line 1 is the header; its names are matched to the declared columns ignoring
 case, blanks and underscores, so columns may come in any order. A line whose field count
 differs from the header's is quarantined with its file and line number. NULL and blank
 both land as blank; values are never trimmed or typed.
@@ -26,7 +26,7 @@ def _normalise(name):
 
 def field_count(line):
     """Number of comma-separated fields, ignoring commas inside double-quoted fields."""
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
+    unquoted = F.when(F.contains(line, F.lit('"')), F.regexp_replace(line, r'"[^"]*"', "")).otherwise(line)
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
@@ -44,7 +44,9 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    lines = raw.join(blocks.select("src_file", "_block", "_offset", "_base"), ["src_file", "_block"])
+    # stored, so that Spark knows how small it is and does not shuffle the lines for the join
+    blocks = materialize(blocks.select("src_file", "_block", "_offset", "_base"))
+    lines = raw.join(blocks, ["src_file", "_block"])
     line_no = F.col("_offset") + F.col("_mono") - F.col("_base") + 1
     return lines.select("src_file", line_no.cast("bigint").alias("src_line"), "value")
 
@@ -56,14 +58,16 @@ def land_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> tuple[
     fields = [f"f{i}" for i in range(width)]
     schema = ", ".join(f"{f} string" for f in fields)
     parsed = lines.withColumn("_count", field_count(F.col("value"))).withColumn(
-        "_fields", F.from_csv(F.col("value"), schema, CSV_OPTIONS)
+        "_fields", F.when(F.contains("value", F.lit('"')), F.from_csv(F.col("value"), schema, CSV_OPTIONS))
     )
-    parsed = parsed.withColumn("_arr", F.array(*[F.col(f"_fields.{f}") for f in fields]))
-    headers = parsed.where(F.col("src_line") == 1).select(
+    # a line without quotes is what stands between its commas, which is far cheaper than the parser
+    plain = F.slice(F.split("value", ","), 1, width)
+    parsed = parsed.withColumn("_arr", F.when(F.col("_fields").isNull(), plain).otherwise(F.array(*[F.col(f"_fields.{f}") for f in fields])))
+    headers = materialize(parsed.where(F.col("src_line") == 1).select(
         "src_file",
         F.col("_count").alias("_header_count"),
         F.transform("_arr", lambda x: _normalise(x)).alias("_header"),
-    )
+    ))
     body = parsed.where(F.col("src_line") > 1).join(headers, "src_file")
     good = F.col("_count") == F.col("_header_count")
     values = [
